@@ -15,9 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.feeds import AIR_QUALITY, ARCHIVE, FORECAST
+from stratus.feeds import AIR_QUALITY, ARCHIVE, FEEDS, FORECAST
+from stratus.functions import calendar
+from stratus.functions.casts import to_instant, to_local_time
+from stratus.functions.keys import surrogate_key
 from stratus.operators import rollup
-from stratus.plans import dimensions, gold, silver
+from stratus.plans import dimensions, gold, quality, refresh, silver
+from stratus.plans.refresh import partition_day
 from stratus.sinks.store import TableStore, new_run_root
 from stratus.sources.tables import read_bronze, read_locations
 
@@ -34,7 +38,17 @@ def _silver(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
 
 
 def _day_of(feed):
-    return F.to_date(F.col(feed.typed_time_column))
+    return partition_day(feed)
+
+
+def _bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {f.bronze: read_bronze(spark, tables_dir, f) for f in FEEDS}
+
+
+def _silver_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    tables = {f.silver: _silver(spark, tables_dir, f) for f in FEEDS}
+    tables["locations"] = read_locations(spark, tables_dir)
+    return tables
 
 
 # -- bronze deduplication ----------------------------------------------------
@@ -166,3 +180,136 @@ def fct_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark)
     stored = store.replace(build_fact(spark, tables_dir), "fct_daily_weather", F.col("date_day"))
     return stored.select(*gold.FACT_COLUMNS)
+
+
+# -- data-quality checks -----------------------------------------------------
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily fact surrogate keys that occur more than once, with their counts."""
+    return quality.duplicate_fact_keys(build_fact(spark, tables_dir))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive silver rows whose location_id is NULL."""
+    return quality.archive_rows_without_location(_silver(spark, tables_dir, ARCHIVE))
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of the three feeds whose location is missing from the dimension."""
+    tables = _silver_tables(spark, tables_dir)
+    return quality.orphan_locations(tables, dimensions.dim_location(tables["locations"]))
+
+
+def check_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver pollutant and temperature values outside their plausible ranges."""
+    return quality.out_of_range(_silver_tables(spark, tables_dir))
+
+
+def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current air-quality rows with a negative PM2.5 value."""
+    return quality.negative_pm2_5(_silver(spark, tables_dir, AIR_QUALITY))
+
+
+def check_extreme_cold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept archive rows whose daily minimum is below -100 degrees."""
+    return quality.extremely_cold_days(_silver(spark, tables_dir, ARCHIVE))
+
+
+def silver_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count and status of the fifteen silver checks."""
+    return quality.silver_report(_silver_tables(spark, tables_dir))
+
+
+def gold_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count and status of the seven gold checks on the daily fact."""
+    tables = {
+        "fct_daily_weather": build_fact(spark, tables_dir),
+        "locations": read_locations(spark, tables_dir),
+        "dim_date": dimensions.dim_date(spark, CALENDAR_AS_OF),
+    }
+    return quality.gold_report(tables)
+
+
+def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed, silver, silver checks, then gold and gold checks only if silver passes."""
+    return refresh.gated_refresh(
+        spark, _bronze(spark, tables_dir), read_locations(spark, tables_dir), _store(spark), CALENDAR_AS_OF
+    )
+
+
+# -- incremental maintenance -------------------------------------------------
+# Instants that split bronze into an earlier load and the rows ingested since.
+UPSERT_CUTOFF = "2026-04-01T00:00:00Z"
+REFRESH_CUTOFF = "2026-06-01T00:00:00Z"
+
+
+def _split(df: DataFrame, cutoff: str, before: bool) -> DataFrame:
+    since = to_instant("ingested_at") >= F.lit(cutoff).cast("timestamp")
+    return df.where(~since if before else since)
+
+
+def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store forecast silver from rows before the cutoff, then upsert the rows since."""
+    store = _store(spark)
+    raw = read_bronze(spark, tables_dir, FORECAST)
+    target = silver.current_readings(_split(raw, UPSERT_CUTOFF, before=True), FORECAST)
+    source = silver.current_readings(_split(raw, UPSERT_CUTOFF, before=False), FORECAST)
+    store.replace(target, FORECAST.silver, _day_of(FORECAST))
+    stored = store.upsert(source, FORECAST.silver, [FORECAST.sk_column], _day_of(FORECAST))
+    return stored.select(*FORECAST.silver_columns)
+
+
+def refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute only the fact days touched by bronze rows ingested since the cutoff.
+
+    The stored fact starts as the fact of the rows loaded before the cutoff;
+    the touched days are recomputed from the whole tables and replace their
+    stored rows, and the refreshed rows are returned.
+    """
+    store = _store(spark)
+    bronze = _bronze(spark, tables_dir)
+    locations = read_locations(spark, tables_dir)
+    cal = dimensions.dim_date(spark, CALENDAR_AS_OF)
+    earlier = {name: _split(df, REFRESH_CUTOFF, before=True) for name, df in bronze.items()}
+    store.replace(_fact_from(earlier, locations, cal), "fct_daily_weather", refresh.fact_partition())
+    refreshed = refresh.refresh_touched(bronze, locations, cal, store, REFRESH_CUTOFF)
+    return refreshed.select(*gold.FACT_COLUMNS)
+
+
+def _fact_from(bronze: dict[str, DataFrame], locations: DataFrame, cal: DataFrame) -> DataFrame:
+    return gold.daily_fact(
+        silver.current_readings(bronze[FORECAST.bronze], FORECAST),
+        silver.current_readings(bronze[AIR_QUALITY.bronze], AIR_QUALITY),
+        silver.current_readings(bronze[ARCHIVE.bronze], ARCHIVE),
+        dimensions.dim_location(locations),
+        cal,
+    )
+
+
+# -- keys and calendar -------------------------------------------------------
+def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year, month, weekday and weekend flag of every local day with forecast readings."""
+    raw = read_bronze(spark, tables_dir, FORECAST)
+    days = raw.select(F.to_date(to_local_time(FORECAST.time_column)).alias("date_day")).distinct()
+    return days.select("date_day", *calendar.calendar_parts("date_day"))
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surrogate key of every distinct natural key of the three feeds and the seed."""
+    out = None
+    for feed in FEEDS:
+        rows = (
+            read_bronze(spark, tables_dir, feed)
+            .select(F.lit(feed.name).alias("feed"), "location_id", F.col(feed.time_column).alias("time_text"))
+            .distinct()
+        )
+        out = rows if out is None else out.unionByName(rows)
+    seed = (
+        read_locations(spark, tables_dir)
+        .select(F.lit("location").alias("feed"), "location_id", F.lit(None).cast("string").alias("time_text"))
+        .distinct()
+    )
+    out = out.unionByName(seed)
+    key = F.when(F.col("time_text").isNull() & (F.col("feed") == "location"), surrogate_key("location_id")).otherwise(
+        surrogate_key("location_id", "time_text")
+    )
+    return out.select("feed", "location_id", "time_text", key.alias("sk"))
