@@ -23,7 +23,10 @@ from stratus.operators import rollup
 from stratus.plans import dimensions, gold, quality, refresh, silver
 from stratus.plans.refresh import partition_day
 from stratus.sinks.store import TableStore, new_run_root
-from stratus.sources.tables import read_bronze, read_locations
+from stratus.operators import payloads
+from stratus.plans import ingest
+from stratus.sources.requests import build_requests
+from stratus.sources.tables import read_bronze, read_landed, read_locations
 
 # The calendar dimension's reference day for the reports below.
 CALENDAR_AS_OF = dt.date(2026, 7, 1)
@@ -313,3 +316,92 @@ def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         surrogate_key("location_id", "time_text")
     )
     return out.select("feed", "location_id", "time_text", key.alias("sk"))
+
+
+# -- landed documents and ingest ---------------------------------------------
+def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and first defect of every landed document; rejected ones are quarantined."""
+    store = _store(spark)
+    landed = read_landed(spark, tables_dir)
+    for feed in FEEDS:
+        store.append(payloads.quarantine_rows(payloads.parse_documents(landed, feed)), ingest.quarantine_table(feed))
+    return payloads.classify_documents(landed)
+
+
+def _flatten(spark: SparkSession, tables_dir: str, feed, first_delivery: bool = False, typed: bool = True) -> DataFrame:
+    parsed = payloads.parse_documents(read_landed(spark, tables_dir), feed)
+    return payloads.flatten_documents(parsed, feed, first_delivery=first_delivery, typed=typed)
+
+
+def flatten_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per accepted forecast document and array position."""
+    return _flatten(spark, tables_dir, FORECAST)
+
+
+def flatten_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per accepted air-quality document and array position."""
+    return _flatten(spark, tables_dir, AIR_QUALITY)
+
+
+def flatten_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per accepted archive document and day."""
+    return _flatten(spark, tables_dir, ARCHIVE)
+
+
+def batch_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air-quality document rows keeping only the first delivery of each hour."""
+    return _flatten(spark, tables_dir, AIR_QUALITY, first_delivery=True)
+
+
+def ingest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every accepted forecast document's rows to bronze; return them."""
+    return ingest.ingest_feed(read_landed(spark, tables_dir), FORECAST, _store(spark))
+
+
+def ingest_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append accepted air-quality rows, first delivery of each hour, to bronze."""
+    return ingest.ingest_feed(read_landed(spark, tables_dir), AIR_QUALITY, _store(spark))
+
+
+def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the archive days of the default backfill range to bronze."""
+    return ingest.historical_backfill(read_landed(spark, tables_dir), _store(spark))
+
+
+def hourly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hourly run over the landed forecast and air-quality documents, with counts."""
+    store = _store(spark)
+    landed = read_landed(spark, tables_dir)
+    ingest.hourly_ingest(landed, store)
+    return ingest.ingest_counts(landed, store, (FORECAST, AIR_QUALITY))
+
+
+def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a flattened forecast batch, columns in another order, to stored bronze."""
+    store = _store(spark)
+    store.append_by_name(read_bronze(spark, tables_dir, FORECAST), FORECAST.bronze, FORECAST.bronze_columns)
+    parsed = payloads.parse_documents(read_landed(spark, tables_dir), FORECAST)
+    batch = ingest.feed_rows(parsed, FORECAST)
+    batch = batch.select(*reversed(batch.columns))
+    return store.append_by_name(batch, FORECAST.bronze, FORECAST.bronze_columns)
+
+
+# -- requests ----------------------------------------------------------------
+def forecast_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One seven-day hourly forecast request per location row."""
+    return build_requests(read_locations(spark, tables_dir), FORECAST)
+
+
+def air_quality_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hourly pollutant request per location row, horizon left to the service."""
+    return build_requests(read_locations(spark, tables_dir), AIR_QUALITY)
+
+
+def historical_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily archive request per location row for the default backfill range."""
+    return build_requests(
+        read_locations(spark, tables_dir),
+        ARCHIVE,
+        ingest.BACKFILL_START.isoformat(),
+        ingest.BACKFILL_END.isoformat(),
+    )

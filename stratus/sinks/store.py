@@ -75,6 +75,10 @@ class TableStore:
         writer.save(self.path(name))
         return self.read(name)
 
+    def append(self, df: DataFrame, name: str) -> None:
+        """Append rows as they are; the first append creates the table."""
+        df.write.mode("append").format(self.fmt).save(self.path(name))
+
     # -- append by name ---------------------------------------------------
     def append_by_name(self, batch: DataFrame, name: str, text_columns: Sequence[str]) -> DataFrame:
         """Append ``batch`` to an all-text table, matching columns by name.
