@@ -24,7 +24,7 @@ from stratus.plans import dimensions, gold, quality, refresh, silver
 from stratus.plans.refresh import partition_day
 from stratus.sinks.store import TableStore, new_run_root
 from stratus.operators import payloads
-from stratus.plans import ingest
+from stratus.plans import ingest, monitoring
 from stratus.sources.requests import build_requests
 from stratus.sources.tables import read_bronze, read_landed, read_locations
 
@@ -405,3 +405,44 @@ def historical_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         ingest.BACKFILL_START.isoformat(),
         ingest.BACKFILL_END.isoformat(),
     )
+
+
+# -- operational reports -----------------------------------------------------
+def forecast_bronze_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: bronze forecast rows, hours, fetches, deepest version stack and repeats."""
+    return monitoring.forecast_bronze_depth(read_bronze(spark, tables_dir, FORECAST))
+
+
+def archive_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive days whose later backfill differs from the kept earliest one."""
+    return monitoring.archive_corrections(read_bronze(spark, tables_dir, ARCHIVE))
+
+
+def daily_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and local day of the current forecast: hours present and per measure."""
+    return monitoring.daily_completeness(_silver(spark, tables_dir, FORECAST))
+
+
+def forecast_revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and local day: spread of forecast temperature across fetches of an hour."""
+    return monitoring.forecast_revision_spread(typed_forecast(spark, tables_dir))
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest fetch instant of each feed per registered site."""
+    return monitoring.feed_freshness(read_locations(spark, tables_dir), _bronze(spark, tables_dir))
+
+
+def approx_monthly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate PM2.5 and PM10 median and 95th percentile per site and month."""
+    return monitoring.approx_monthly_quantiles(_silver(spark, tables_dir, AIR_QUALITY))
+
+
+def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct readings, fetches and sites per bronze table."""
+    return monitoring.approx_distinct_keys(_bronze(spark, tables_dir))
+
+
+def bronze_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and unreadable text of every bronze column."""
+    return monitoring.bronze_profile(_bronze(spark, tables_dir))

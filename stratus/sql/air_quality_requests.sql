@@ -6,5 +6,5 @@ SELECT location_id,
         {'k': 'longitude', 'v': lon},
         {'k': 'timezone', 'v': timezone},
         {'k': 'hourly', 'v': 'pm10,pm2_5,ozone,nitrogen_dioxide'}
-       ], x -> x.v IS NOT NULL)) AS params
+       ], lambda x: x.v IS NOT NULL)) AS params
 FROM locations

@@ -7,5 +7,5 @@ SELECT location_id,
         {'k': 'timezone', 'v': timezone},
         {'k': 'hourly', 'v': 'temperature_2m,precipitation,windspeed_10m,relativehumidity_2m'},
         {'k': 'forecast_days', 'v': '7'}
-       ], x -> x.v IS NOT NULL)) AS params
+       ], lambda x: x.v IS NOT NULL)) AS params
 FROM locations

@@ -8,5 +8,5 @@ SELECT location_id,
         {'k': 'daily', 'v': 'temperature_2m_max,temperature_2m_min,precipitation_sum,windspeed_10m_max'},
         {'k': 'start_date', 'v': '2020-01-01'},
         {'k': 'end_date', 'v': '2026-01-01'}
-       ], x -> x.v IS NOT NULL)) AS params
+       ], lambda x: x.v IS NOT NULL)) AS params
 FROM locations
