@@ -25,6 +25,8 @@ from stratus.plans.refresh import partition_day
 from stratus.sinks.store import TableStore, new_run_root
 from stratus.operators import payloads
 from stratus.plans import ingest, monitoring
+from stratus.streaming import ingest as ingest_stream
+from stratus.streaming import silver as silver_stream
 from stratus.sources.requests import build_requests
 from stratus.sources.tables import read_bronze, read_landed, read_locations
 
@@ -446,3 +448,44 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULLs and unreadable text of every bronze column."""
     return monitoring.bronze_profile(_bronze(spark, tables_dir))
+
+
+# -- streaming ---------------------------------------------------------------
+def _stream_silver(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
+    store = _store(spark)
+    silver_stream.run_silver_stream(
+        spark, (tables_dir, f"{feed.bronze}.parquet"), feed, store, f"{store.root}/_streams/{feed.name}"
+    )
+    return store.read(feed.silver).select(*feed.silver_columns)
+
+
+def stream_silver_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast silver maintained from bronze read as a stream; newest version wins."""
+    return _stream_silver(spark, tables_dir, FORECAST)
+
+
+def stream_silver_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air-quality silver maintained from bronze read as a stream; newest version wins."""
+    return _stream_silver(spark, tables_dir, AIR_QUALITY)
+
+
+def stream_silver_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive silver maintained from bronze read as a stream; earliest version wins."""
+    return _stream_silver(spark, tables_dir, ARCHIVE)
+
+
+def stream_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver and the daily fact kept current from the three bronze streams."""
+    store = _store(spark)
+    sources = {f.bronze: (tables_dir, f"{f.bronze}.parquet") for f in FEEDS}
+    return silver_stream.run_stream_refresh(
+        spark, sources, read_locations(spark, tables_dir), store, f"{store.root}/_streams", CALENDAR_AS_OF
+    )
+
+
+def stream_ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed documents streamed into the three bronze tables, with per-feed counts."""
+    store = _store(spark)
+    return ingest_stream.run_payload_stream(
+        spark, (tables_dir, "landed_payloads.parquet"), store, f"{store.root}/_streams/landed"
+    )

@@ -1,0 +1,21 @@
+-- After all bronze files are streamed in, stored silver equals the batch model.
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY location_id, forecast_time
+        ORDER BY CAST(ingested_at AS TIMESTAMPTZ) DESC,
+                 CAST(temperature_2m AS DOUBLE) DESC NULLS LAST,
+                 CAST(precipitation AS DOUBLE) DESC NULLS LAST,
+                 CAST(windspeed_10m AS DOUBLE) DESC NULLS LAST,
+                 CAST(relativehumidity_2m AS DOUBLE) DESC NULLS LAST) AS rn
+    FROM raw_forecast
+)
+SELECT location_id,
+       CAST(forecast_time AS TIMESTAMP) AS forecast_time,
+       CAST(temperature_2m AS DOUBLE) AS temperature_2m,
+       CAST(precipitation AS DOUBLE) AS precipitation,
+       CAST(windspeed_10m AS DOUBLE) AS windspeed_10m,
+       CAST(trunc(CAST(relativehumidity_2m AS DOUBLE)) AS INTEGER) AS relative_humidity,
+       CAST(ingested_at AS TIMESTAMPTZ) AS ingested_at,
+       md5(location_id || '-' || forecast_time) AS forecast_sk
+FROM ranked
+WHERE rn = 1
