@@ -3,7 +3,7 @@
 A check returns its violations: no rows means it passes.  The suite runner
 counts the failures of many checks at once.  Row-level checks on one table
 (not null, bounds, sign, predicate) are folded into a single aggregation
-pass over that table; uniqueness needs one grouped count and a reference
+pass over that table; uniqueness needs one grouped count and a referential
 check one anti join, whose parent side is broadcast when it is small.
 """
 

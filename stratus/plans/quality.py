@@ -24,7 +24,7 @@ from stratus.operators.checks import (
     unique_violations,
 )
 
-# Parent of every location reference: the seed table.
+# Parent of every location id: the seed table.
 _LOC = dict(parent="locations", parent_column="location_id")
 
 SILVER_CHECKS = (

@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL in DuckDB and compare row multisets."""
+"""Helpers that run result SQL in DuckDB and compare row multisets."""
 
 from __future__ import annotations
 
