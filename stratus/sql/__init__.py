@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Result SQL (DuckDB dialect) stating what several queries return.
 
 Each ``<query>.sql`` file computes the same result as the query of that name
 over views named after the input tables; the test-suite runs both and
