@@ -1,17 +1,22 @@
-"""Whole texts as token ids, by the tokenizers library, with repeated words encoded once.
-
-No token of the supported vocabularies reaches from a word into the white space
-after it, so a text can be cut before each run of white space and the pieces
-encoded on their own.  Most pieces of a corpus repeat; a bounded table keeps
-their ids, and the library encodes only pieces it has not seen lately.
+"""Whole texts as token ids, as the tokenizers library gives them, at corpus speed.
+
+A plain byte-level vocabulary is handed to tiktoken, which gives the same ids
+several times faster.  For others, repeated words are encoded once: no token of
+the supported vocabularies reaches from a word into the white space after it, so a
+text can be cut before each run of white space and the pieces encoded on their own.
+A bounded table keeps the pieces' ids, and the library encodes only pieces it has
+not seen lately.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from typing import Any
 
+import tiktoken
 from tokenizers import Tokenizer
 
 #: All characters with Unicode's White_Space property.
@@ -94,11 +99,52 @@ class WordwiseEncoder:
             yield b"".join([i.to_bytes(4, "little") for i in encoded.ids])
 
 
-_ENCODERS: dict[str, WordwiseEncoder] = {}
+#: How a byte-level vocabulary splits texts into separately encoded pieces.
+BYTE_LEVEL_SPLIT = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
+
+
+def byte_level_ranks(settings: dict[str, Any]) -> dict[bytes, int] | None:
+    """The tokens' bytes and ids if the vocabulary is plain byte-level BPE in order of its merges."""
+    model, split = settings["model"], settings.get("pre_tokenizer") or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+    if not plain or settings.get("normalizer") or any(model.get(k) for k in ("end_of_word_suffix", "byte_fallback")):
+        return None
+    # Visible characters stand for their own byte, the other bytes for characters from 256 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*visible}))}
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    special = {token["content"] for token in settings["added_tokens"]}
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+
+
+class ByteLevelEncoder:
+    """Encodes texts like ``WordwiseEncoder``, through tiktoken."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        self.codec = tiktoken.Encoding(
+            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
+        )
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of ``text``; NULL counts as empty."""
+        return self.codec.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() if text else b""
+
+
+_ENCODERS: dict[str, ByteLevelEncoder | WordwiseEncoder] = {}
 
 
-def encoder(path: str) -> WordwiseEncoder:
+def encoder(path: str) -> ByteLevelEncoder | WordwiseEncoder:
     """This process's encoder for a tokenizer file, loaded once."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = WordwiseEncoder(path)
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        ranks = byte_level_ranks(settings)
+        _ENCODERS[path] = ByteLevelEncoder(ranks, special) if ranks else WordwiseEncoder(path)
     return _ENCODERS[path]
