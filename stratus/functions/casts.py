@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType
+from pyspark.sql.types import DataType, DoubleType, IntegerType
 
 
 def _col(c: Column | str) -> Column:
@@ -25,8 +25,16 @@ def strict_cast(c: Column | str, dtype: DataType | str, what: str = "value") ->
     return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+# Digits with an optional fraction and exponent.  Spark's own cast also reads
+# surrounding spaces, type suffixes such as 1.0d, NaN and Infinity.
+NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def to_double(c: Column | str, what: str = "number") -> Column:
-    return strict_cast(c, "double", what)
+    """Number text to a double; text of any other form raises."""
+    c = _col(c)
+    message = F.concat(F.lit(f"cannot read {what} from text: '"), c, F.lit("'"))
+    return F.when(c.isNotNull() & ~c.rlike(NUMBER), F.raise_error(message)).otherwise(c.try_cast("double"))
 
 
 def to_int_via_double(c: Column | str, what: str = "integer") -> Column:
@@ -60,4 +68,4 @@ def measure_cast(c: Column | str, dtype: DataType, what: str) -> Column:
     """Bronze measure text to its silver type."""
     if isinstance(dtype, IntegerType):
         return to_int_via_double(c, what)
-    return strict_cast(c, dtype, what)
+    return to_double(c, what) if isinstance(dtype, DoubleType) else strict_cast(c, dtype, what)

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.operators.joins import broadcast_if_small
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -49,7 +48,7 @@ def relationship_violations(
 ) -> DataFrame:
     """Rows whose non-NULL ``column`` equals no ``parent_column`` value exactly."""
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    keys = F.broadcast(keys) if parent_bounded else broadcast_if_small(keys)
+    keys = F.broadcast(keys) if parent_bounded else keys
     return df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 

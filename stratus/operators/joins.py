@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast of lookup tables."""
+"""Left joins of facts to lookup tables."""
 
 from __future__ import annotations
 
@@ -7,33 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be shipped to every
-# executor.  A location registry of this size is a few tens of megabytes.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    Counting a lookup table is one cheap job.  Beyond ``max_rows`` the table
-    is left to a shuffled join, where adaptive execution can still split a
-    skewed key.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def left_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str] | str,
-    bounded: bool = False,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def left_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | str, bounded: bool = False) -> DataFrame:
     """Left join ``facts`` to a lookup table.
 
-    ``bounded=True`` states that the lookup's size is fixed by construction
-    (a calendar of known length), so it is broadcast without counting.
+    ``bounded=True`` states that the lookup's size is fixed by construction (a
+    calendar of known length), so it is broadcast.  Otherwise Spark chooses the
+    join from the sizes it measures while running.
     """
-    side = F.broadcast(lookup) if bounded else broadcast_if_small(lookup, max_rows)
-    return facts.join(side, on=on, how="left")
+    return facts.join(F.broadcast(lookup) if bounded else lookup, on=on, how="left")

@@ -70,8 +70,3 @@ def join_dimension(days: DataFrame, dimension: DataFrame, key: str, columns: Seq
     """Left join daily rows to a dimension, carrying the named columns."""
     return left_lookup(days, dimension.select(key, *columns), key, bounded=bounded).select(*days.columns, *columns)
 
-
-def touched_days_only(fact: DataFrame, touched: DataFrame) -> DataFrame:
-    """Fact rows whose (location_id, date_day) appear in ``touched``."""
-    return fact.join(touched.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
-

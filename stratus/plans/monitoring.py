@@ -161,11 +161,11 @@ def approx_distinct_keys(bronze: dict[str, DataFrame]) -> DataFrame:
 
 
 # -- text profile ------------------------------------------------------------
-DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-WHOLE_DECIMAL = r"^-?[0-9]+(\.0+)?$"
-LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
-LOCAL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)$"
+DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+WHOLE_DECIMAL = r"\A-?[0-9]+(\.0+)?\z"
+LOCAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+LOCAL_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)\z"
 
 
 def readable(column: str, feed: Feed) -> Column:

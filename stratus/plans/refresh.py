@@ -17,9 +17,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratus.feeds import AIR_QUALITY, ARCHIVE, FEEDS, FORECAST, Feed
 from stratus.functions.casts import to_instant, to_local_date, to_local_time
-from stratus.operators.joins import broadcast_if_small
 from stratus.plans import dimensions, gold, quality, silver
-from stratus.sinks.store import TableStore, ensure_checkpoint_dir
+from stratus.sinks.scratch import Scratch
+from stratus.sinks.store import TableStore
 
 REFRESH_REPORT_SCHEMA = StructType(
     [
@@ -40,8 +40,8 @@ def partition_day(feed: Feed):
 
 
 def fact_partition():
-    """The stored fact is partitioned by its local day."""
-    return F.col("date_day")
+    """The stored fact is partitioned by month: a day of it is too small for a file."""
+    return F.trunc("date_day", "month")
 
 
 def write_silver(store: TableStore, bronze: Mapping[str, DataFrame], locations: DataFrame, spark: SparkSession, as_of) -> dict[str, DataFrame]:
@@ -122,10 +122,8 @@ def refresh_touched(
     the kept versions are the same as in a full rebuild.  Returns the
     refreshed fact rows as stored.
     """
-    # The touched set is small and read twice (filter and result), so it is
-    # materialised once in the shared checkpoint folder.
-    ensure_checkpoint_dir(store.spark)
-    touched = broadcast_if_small(touched_days(bronze, cutoff).checkpoint(eager=True))
+    # The touched days are read four times, so they are stored once.
+    touched = Scratch(store.spark, "touched-days").keep(touched_days(bronze, cutoff), "days")
     subset = {}
     for feed in FEEDS:
         conv = to_local_date if feed is ARCHIVE else to_local_time

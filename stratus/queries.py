@@ -4,8 +4,7 @@ Every function here takes a ``SparkSession`` and the folder holding the
 input tables (``locations``, ``raw_forecast``, ``raw_air_quality``,
 ``raw_historical`` and ``landed_payloads`` as Parquet) and returns a
 ``DataFrame``.  Jobs that store tables write them to a fresh folder under
-the cluster's shared folder (``spark.checkpoint.dir``, else the SQL
-warehouse) and return what they stored, read back.
+the cluster's shared folder (``spark.checkpoint.dir``) and return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from stratus.functions.keys import surrogate_key
 from stratus.operators import rollup
 from stratus.plans import dimensions, gold, quality, refresh, silver
 from stratus.plans.refresh import partition_day
+from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import TableStore, new_run_root
 from stratus.operators import payloads
 from stratus.plans import ingest, monitoring
@@ -56,6 +56,12 @@ def _silver_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
     return tables
 
 
+def _kept(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables stored once, for reports that look at each several times."""
+    scratch = Scratch(spark, "checked")
+    return {name: scratch.keep(rows, name) for name, rows in tables.items()}
+
+
 # -- bronze deduplication ----------------------------------------------------
 def dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest bronze version of every forecast hour, as text, with its version count."""
@@ -183,7 +189,7 @@ def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fct_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily weather fact, replacing the stored fact table."""
     store = _store(spark)
-    stored = store.replace(build_fact(spark, tables_dir), "fct_daily_weather", F.col("date_day"))
+    stored = store.replace(build_fact(spark, tables_dir), "fct_daily_weather", refresh.fact_partition())
     return stored.select(*gold.FACT_COLUMNS)
 
 
@@ -221,13 +227,13 @@ def check_extreme_cold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure count and status of the fifteen silver checks."""
-    return quality.silver_report(_silver_tables(spark, tables_dir))
+    return quality.silver_report(_kept(spark, _silver_tables(spark, tables_dir)))
 
 
 def gold_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure count and status of the seven gold checks on the daily fact."""
     tables = {
-        "fct_daily_weather": build_fact(spark, tables_dir),
+        **_kept(spark, {"fct_daily_weather": build_fact(spark, tables_dir)}),
         "locations": read_locations(spark, tables_dir),
         "dim_date": dimensions.dim_date(spark, CALENDAR_AS_OF),
     }
@@ -357,25 +363,26 @@ def batch_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every accepted forecast document's rows to bronze; return them."""
-    return ingest.ingest_feed(read_landed(spark, tables_dir), FORECAST, _store(spark))
+    store = _store(spark)
+    return ingest.appended_rows(store, FORECAST, ingest.ingest_feed(read_landed(spark, tables_dir), FORECAST, store))
 
 
 def ingest_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append accepted air-quality rows, first delivery of each hour, to bronze."""
-    return ingest.ingest_feed(read_landed(spark, tables_dir), AIR_QUALITY, _store(spark))
+    store = _store(spark)
+    run = ingest.ingest_feed(read_landed(spark, tables_dir), AIR_QUALITY, store)
+    return ingest.appended_rows(store, AIR_QUALITY, run)
 
 
 def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the archive days of the default backfill range to bronze."""
-    return ingest.historical_backfill(read_landed(spark, tables_dir), _store(spark))
+    store = _store(spark)
+    return ingest.appended_rows(store, ARCHIVE, ingest.historical_backfill(read_landed(spark, tables_dir), store))
 
 
 def hourly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One hourly run over the landed forecast and air-quality documents, with counts."""
-    store = _store(spark)
-    landed = read_landed(spark, tables_dir)
-    ingest.hourly_ingest(landed, store)
-    return ingest.ingest_counts(landed, store, (FORECAST, AIR_QUALITY))
+    return ingest.hourly_ingest(read_landed(spark, tables_dir), _store(spark))
 
 
 def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,7 +392,8 @@ def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = payloads.parse_documents(read_landed(spark, tables_dir), FORECAST)
     batch = ingest.feed_rows(parsed, FORECAST)
     batch = batch.select(*reversed(batch.columns))
-    return store.append_by_name(batch, FORECAST.bronze, FORECAST.bronze_columns)
+    store.append_by_name(batch, FORECAST.bronze, FORECAST.bronze_columns)
+    return store.read(FORECAST.bronze)
 
 
 # -- requests ----------------------------------------------------------------

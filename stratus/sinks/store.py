@@ -1,37 +1,37 @@
-"""Stored tables: append by name, full replace and keyed upsert on Parquet.
-
-Tables live under one root folder, one sub-folder per table.  Plain Parquet
-has no transactions, so a keyed upsert rewrites only the day partitions its
-source touches, using dynamic partition overwrite.  A reading's key contains
-its reading time, so a row never moves between partitions.  This supports
-one writer per table and is not atomic across partitions; a table format
-with transactions would lift both limits.
+"""Stored tables on Parquet: appended runs, full replacement and keyed upsert.
+
+A table is one of two kinds.
+
+*Appended tables* (bronze, quarantine) hold a folder for each run that wrote
+them, batch job or micro-batch alike.  A run can be read by itself, and a
+micro-batch that is replayed after a failure replaces its own folder only.
+
+*Versioned tables* (silver, gold) are written to a new folder each time.  A
+small log says which folder holds the current rows of each partition.  Readers
+follow the newest log entry, which is one file, so a failure before it is written
+leaves the table as it was, and repeating the step gives the same result.
+Folders that the log no longer names stay until the table's owner removes them.
+
+There is one writer for each table at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-PARTITION_COLUMN = "reading_day"
-
+from stratus.sinks.scratch import Scratch, shared_root
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir``, else the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, preferring the configured folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+PARTITION_COLUMN = "reading_day"
+RUN, VERSION, ENTRY = "stored_run", "stored_version", "entry"
+LOG_SCHEMA = f"day date, version string, layout string, {ENTRY} int"
 
 
 def new_run_root(spark: SparkSession, prefix: str = "stratus-runs") -> str:
@@ -39,80 +39,138 @@ def new_run_root(spark: SparkSession, prefix: str = "stratus-runs") -> str:
     return f"{shared_root(spark)}/{prefix}/{uuid.uuid4().hex}"
 
 
+def found(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its path does not exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class TableStore:
-    """Named tables stored under ``root`` in one file format."""
+    """Named tables stored as Parquet under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fmt = fmt
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.format(self.fmt).load(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self._log(name) is not None or self._runs(name) is not None
+
+    def read(self, name: str, days: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; with ``days``, only partitions that table lists."""
+        log = self._log(name)
+        if log is None:
+            runs = self._runs(name)
+            if runs is None:
+                raise ValueError(f"no table {name!r} under {self.root}")
+            return runs.drop(RUN)
+        rows = self._current(name, log)
+        if days is not None:
+            # Distinct days: a calendar fixes how many there can be.
+            rows = rows.join(F.broadcast(days.select(PARTITION_COLUMN).distinct()), PARTITION_COLUMN, "left_semi")
+        return rows.drop(PARTITION_COLUMN)
+
+    # -- appended tables ----------------------------------------------------
+    def _runs(self, name: str, run: str | None = None) -> DataFrame | None:
+        path = self.path(name)
+        target = path if run is None else f"{path}/{RUN}={run}"
+        rows = found(lambda: self.spark.read.option("basePath", path).parquet(target))
+        return rows if rows is None else rows.withColumn(RUN, F.col(RUN).cast("string"))
 
-    def read(self, name: str) -> DataFrame:
-        df = self.spark.read.format(self.fmt).load(self.path(name))
-        return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
+    def read_run(self, name: str, run: str) -> DataFrame:
+        """The rows that one run appended."""
+        return self.spark.read.parquet(f"{self.path(name)}/{RUN}={run}")
 
-    # -- full replace -----------------------------------------------------
-    def replace(self, df: DataFrame, name: str, partition_by: Column | None = None) -> DataFrame:
-        """Overwrite the stored table with ``df``; earlier content is gone.
+    def append(self, df: DataFrame, name: str, run: str | None = None) -> str:
+        """Append rows as they are and return the run's name.
 
-        With ``partition_by`` the table is split into day partitions so that
-        later upserts and refreshes rewrite only the days they touch.
+        A run that is written again under the same name replaces itself.
         """
-        writer_df = df if partition_by is None else df.withColumn(PARTITION_COLUMN, partition_by)
-        writer = writer_df.write.mode("overwrite").format(self.fmt)
-        if partition_by is not None:
-            writer = writer.partitionBy(PARTITION_COLUMN)
-        writer.save(self.path(name))
-        return self.read(name)
+        run = run or f"run-{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN}={run}")
+        return run
 
-    def append(self, df: DataFrame, name: str) -> None:
-        """Append rows as they are; the first append creates the table."""
-        df.write.mode("append").format(self.fmt).save(self.path(name))
-
-    # -- append by name ---------------------------------------------------
-    def append_by_name(self, batch: DataFrame, name: str, text_columns: Sequence[str]) -> DataFrame:
+    def append_by_name(self, batch: DataFrame, name: str, text_columns: Sequence[str], run: str | None = None) -> str:
         """Append ``batch`` to an all-text table, matching columns by name.
 
-        The table is created with ``text_columns`` when absent.  A batch
-        column the table lacks fails before anything is written; a table
-        column the batch lacks is filled with NULL; duplicates are kept.
+        The table's columns are its stored ones, or ``text_columns`` if it is
+        new.  A batch column that the table lacks fails before anything is
+        written; a table column that the batch lacks is filled with NULL;
+        duplicates are kept.  Returns the run's name.
         """
-        if self.exists(name):
-            target_columns = self.read(name).columns
-        else:
-            schema = StructType([StructField(c, StringType(), True) for c in text_columns])
-            self.spark.createDataFrame([], schema).write.mode("overwrite").format(self.fmt).save(self.path(name))
-            target_columns = list(text_columns)
-        unknown = [c for c in batch.columns if c not in target_columns]
+        stored = self._runs(name)
+        columns = list(text_columns) if stored is None else [c for c in stored.columns if c != RUN]
+        unknown = [c for c in batch.columns if c not in columns]
         if unknown:
             raise ValueError(f"batch columns {unknown} are not columns of table {name!r}")
-        aligned = batch.select(
-            *[
-                (F.col(c).cast("string") if c in batch.columns else F.lit(None).cast("string")).alias(c)
-                for c in target_columns
-            ]
-        )
-        aligned.write.mode("append").format(self.fmt).save(self.path(name))
+        missing = StructType([StructField(c, StringType()) for c in columns if c not in batch.columns])
+        values = [F.col(c).cast("string") if c not in missing.names else F.lit(None).cast("string") for c in columns]
+        return self.append(batch.select(*[v.alias(c) for v, c in zip(values, columns)]), name, run)
+
+    # -- versioned tables ---------------------------------------------------
+    def _log_path(self, name: str) -> str:
+        return f"{self.path(name)}.log"
+
+    def _log(self, name: str) -> list | None:
+        """The newest log entry: one row for each partition of the table."""
+        log = found(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name)))
+        if log is None:
+            return None
+        newest = log.agg(F.max(ENTRY)).first()[0]
+        return log.where(F.col(ENTRY) == newest).collect()
+
+    def _current(self, name: str, log: list) -> DataFrame:
+        """Rows of the folders that the log names, with their partition column."""
+        layout = StructType.fromJson(json.loads(log[0].layout))
+        versions: dict[str, list] = {}
+        for row in log:
+            versions.setdefault(row.version, []).append(row.day)
+        parts = []
+        for version, days in versions.items():
+            rows = self.spark.read.schema(layout).parquet(f"{self.path(name)}/{VERSION}={version}")
+            current = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
+            if None in days:
+                current = current | F.col(PARTITION_COLUMN).isNull()
+            parts.append(rows.where(current) if len(versions) > 1 else rows)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _write(self, rows: DataFrame, name: str, earlier: list, whole: bool = False) -> None:
+        """Write ``rows`` as a new version and log it, unless ``whole`` with the partitions it leaves alone."""
+        version, layout = uuid.uuid4().hex, rows.schema.json()
+        path = f"{self.path(name)}/{VERSION}={version}"
+        # A small day becomes one file and a large one several, whatever the number of tasks.
+        rows.hint("rebalance", F.col(PARTITION_COLUMN)).write.partitionBy(PARTITION_COLUMN).parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path).select(PARTITION_COLUMN).distinct().collect()
+        days = {row[0] for row in written}
+        entry = 1 + max((row[ENTRY] for row in earlier), default=0)
+        kept = [] if whole else [(r.day, r.version, layout, entry) for r in earlier if r.day not in days]
+        new = [(day, version, layout, entry) for day in days] or [(None, version, layout, entry)]
+        log = self.spark.createDataFrame(kept + new, LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(self._log_path(name))
+
+    def replace(self, df: DataFrame, name: str, partition_by: Column | None = None) -> DataFrame:
+        """Make ``df`` the table's whole content.
+
+        With ``partition_by`` the table is split into partitions by day or
+        month, so that later upserts rewrite only what they touch.
+        """
+        day = F.lit(None).cast("date") if partition_by is None else partition_by
+        self._write(df.withColumn(PARTITION_COLUMN, day), name, self._log(name) or [], whole=True)
         return self.read(name)
 
-    # -- keyed upsert -----------------------------------------------------
     def upsert(
         self,
         source: DataFrame,
         name: str,
         key: Sequence[str],
         partition_by: Column,
-        resolve=None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Merge ``source`` into the stored table by ``key``.
 
@@ -121,35 +179,24 @@ class TableStore:
         ``resolve(rows)`` instead chooses one row per key among the stored
         and the new rows together (for example the newest version), so a
         late older version cannot overwrite a newer stored one.  Only the
-        day partitions that the source touches are read and rewritten, and
+        partitions that the source touches are read and rewritten, and
         repeating an upsert leaves the table unchanged.
         """
-        key = list(key)
-        src = source.withColumn(PARTITION_COLUMN, partition_by)
-        path = self.path(name)
-        if not self.exists(name):
-            src.write.mode("overwrite").format(self.fmt).partitionBy(PARTITION_COLUMN).save(path)
+        entries = self._log(name)
+        rows = source.withColumn(PARTITION_COLUMN, partition_by)
+        if entries is None:
+            self._write(rows, name, [])
             return self.read(name)
-        target = self.spark.read.format(self.fmt).load(path)
-        columns = target.columns
-        src = src.select(*columns)
-        # Distinct days: a date column has at most a few million values over
-        # its whole range, so this side has a fixed size bound.
-        touched = F.broadcast(src.select(PARTITION_COLUMN).distinct())
-        stored = target.join(touched, PARTITION_COLUMN, "left_semi")
+        # The source is computed once; its days, its keys and its rows are then read from there.
+        scratch = Scratch(self.spark, "upserts")
+        rows = scratch.keep(rows, "source")
+        # Distinct days: a calendar fixes how many there can be.
+        touched = F.broadcast(rows.select(PARTITION_COLUMN).distinct())
+        stored = self._current(name, entries).join(touched, PARTITION_COLUMN, "left_semi").select(*rows.columns)
         if resolve is None:
-            merged = stored.join(src.select(*key), key, "left_anti").unionByName(src)
+            merged = stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
         else:
-            merged = resolve(stored.unionByName(src)).select(*columns)
-        # Cut the lineage to the files about to be replaced; the checkpoint is
-        # written to the cluster's shared checkpoint folder.
-        ensure_checkpoint_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .format(self.fmt)
-            .partitionBy(PARTITION_COLUMN)
-            .save(path)
-        )
+            merged = resolve(stored.unionByName(rows)).select(*rows.columns)
+        self._write(merged, name, entries)
+        scratch.drop("source")
         return self.read(name)

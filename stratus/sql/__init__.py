@@ -10,9 +10,21 @@ from __future__ import annotations
 from importlib import resources
 
 
+#: Queries that reach another query's result in another way.
+SAME_RESULT = {
+    "keyed_upsert": "stg_forecast",
+    "table_replace": "stg_historical",
+    "stream_silver_forecast": "stg_forecast",
+    "stream_silver_air_quality": "stg_air_quality",
+    "stream_silver_historical": "stg_historical",
+    "stream_refresh": "fct_daily_weather",
+}
+
+
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    files = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted([*files, *SAME_RESULT])
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return resources.files(__package__).joinpath(f"{SAME_RESULT.get(name, name)}.sql").read_text()

@@ -1,59 +1,36 @@
 """Landed documents streamed into the three bronze tables.
 
-Every micro-batch is parsed once per feed; accepted rows go to the feed's
-bronze table and rejected documents, with their defect, to its quarantine.
-Each batch writes its own ``ingest_batch=<id>`` partition in overwrite
-mode, so a micro-batch replayed after a failure replaces its earlier output
-instead of appending it again: a restart neither loses nor repeats a
-document.  A document landed twice under two payload ids is two documents
-and is appended twice.
+Every micro-batch is one run of the ingest job for each feed: accepted rows go to
+the feed's bronze table and rejected documents, with their defect, to its
+quarantine.  The run is named after the stream and the batch, so a micro-batch
+that is replayed after a failure replaces its earlier output: a restart neither
+loses nor repeats a document.  A document landed twice under two payload ids is
+two documents and is appended twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.feeds import FEEDS, Feed
-from stratus.operators.payloads import parse_documents, quarantine_rows
-from stratus.plans.ingest import feed_rows, quarantine_table
+from stratus.plans.ingest import COUNTS, ingest_counts, ingest_feed
 from stratus.sinks.store import TableStore
 from stratus.sources.tables import LANDED_SCHEMA
 from stratus.streaming.silver import file_stream
 
-BATCH_COLUMN = "ingest_batch"
 LOG_TABLE = "ingest_log"
 
 
-def _batch_path(store: TableStore, table: str, batch_id: int) -> str:
-    return f"{store.path(table)}/{BATCH_COLUMN}={batch_id}"
-
-
-def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int, feeds: tuple[Feed, ...] = FEEDS) -> None:
-    """Write one micro-batch's bronze rows, quarantine and counts, idempotently."""
-    spark = store.spark
+def ingest_batch(store: TableStore, batch: DataFrame, run: str, feeds: tuple[Feed, ...] = FEEDS) -> None:
+    """Write one micro-batch's bronze rows, quarantine and counts."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        log = []
-        for feed in feeds:
-            parsed = parse_documents(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                rejected = quarantine_rows(parsed)
-                rows = feed_rows(parsed, feed)
-                rejected.write.mode("overwrite").parquet(_batch_path(store, quarantine_table(feed), batch_id))
-                rows.write.mode("overwrite").parquet(_batch_path(store, feed.bronze, batch_id))
-                counts = parsed.agg(
-                    F.count(F.lit(1)).alias("documents"),
-                    F.count_if(F.col("status") == "rejected").alias("quarantined"),
-                ).first()
-                written = spark.read.parquet(_batch_path(store, feed.bronze, batch_id)).count()
-                log.append((feed.name, int(counts.documents), int(counts.quarantined), int(written)))
-            finally:
-                parsed.unpersist()
-        spark.createDataFrame(log, "feed string, documents bigint, quarantined bigint, rows_appended bigint").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(store, LOG_TABLE, batch_id))
+        runs = {feed: ingest_feed(batch, feed, store, run=run) for feed in feeds}
+        store.append(ingest_counts(batch, store, runs), LOG_TABLE, run)
     finally:
         batch.unpersist()
 
@@ -69,9 +46,10 @@ def run_payload_stream(
 
     ``source`` is a folder and an optional file-name pattern within it.
     """
+    stream = "stream-" + hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     query = (
         file_stream(spark, LANDED_SCHEMA, source[0], source[1], files_per_batch)
-        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(store, df, batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(store, df, f"{stream}-{batch_id}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -81,21 +59,9 @@ def run_payload_stream(
 
 
 def ingest_totals(store: TableStore, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
-    """Documents read, quarantined and rows appended per feed over all batches."""
-    spark = store.spark
-    names = spark.createDataFrame([(f.name,) for f in feeds], "feed string")
+    """Documents read, quarantined and rows appended per feed over all micro-batches."""
+    names = store.spark.createDataFrame([(f.name,) for f in feeds], "feed string")
     if not store.exists(LOG_TABLE):
-        logged = spark.createDataFrame([], "feed string, documents bigint, quarantined bigint, rows_appended bigint")
-    else:
-        logged = store.read(LOG_TABLE).drop(BATCH_COLUMN)
-    totals = logged.groupBy("feed").agg(*[F.sum(c).alias(c) for c in ("documents", "quarantined", "rows_appended")])
-    return names.join(totals, "feed", "left").select(
-        "feed",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("documents", "quarantined", "rows_appended")],
-    )
-
-
-def streamed_bronze(store: TableStore, feed: Feed) -> DataFrame:
-    """The bronze rows a payload stream has written for a feed."""
-    return store.read(feed.bronze).drop(BATCH_COLUMN)
-
+        return names.select("feed", *[F.lit(0).cast("long").alias(c) for c in COUNTS])
+    totals = store.read(LOG_TABLE).groupBy("feed").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    return names.join(totals, "feed", "left").na.fill(0, list(COUNTS))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stratus.feeds import AIR_QUALITY, ARCHIVE, FEEDS, FORECAST, Feed
 from stratus.functions.casts import to_local_date, to_local_time
 from stratus.operators.dedup import keep_one_version, version_order
-from stratus.operators.joins import broadcast_if_small
 from stratus.plans import dimensions, gold, silver
 from stratus.plans.refresh import fact_partition, partition_day
+from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import PARTITION_COLUMN, TableStore
 from stratus.sources.tables import BRONZE_SCHEMAS
 
@@ -63,26 +64,17 @@ def touched_pairs(bronze_rows: DataFrame, feed: Feed) -> DataFrame:
 def _stored_for_days(store: TableStore, feed: Feed, touched: DataFrame) -> DataFrame:
     """Stored silver rows of the touched pairs, reading only their partitions."""
     if not store.exists(feed.silver):
-        return None
-    table = store.spark.read.format(store.fmt).load(store.path(feed.silver))
-    parts = touched.select(
-        (F.trunc("date_day", "month") if feed is ARCHIVE else F.col("date_day")).alias(PARTITION_COLUMN)
-    ).distinct()
-    table = table.join(F.broadcast(parts), PARTITION_COLUMN, "left_semi").drop(PARTITION_COLUMN)
-    day = F.to_date(F.col(feed.typed_time_column))
-    pairs = touched.withColumnRenamed("date_day", "__day")
-    return table.withColumn("__day", day).join(pairs, ["location_id", "__day"], "left_semi").drop("__day")
+        return store.spark.createDataFrame([], _empty_silver_schema(store.spark, feed))
+    parts = touched.select((F.trunc("date_day", "month") if feed is ARCHIVE else F.col("date_day")).alias(PARTITION_COLUMN))
+    rows = store.read(feed.silver, parts).withColumn("__day", F.to_date(feed.typed_time_column))
+    return rows.join(touched.withColumnRenamed("date_day", "__day"), ["location_id", "__day"], "left_semi").drop("__day")
 
 
 def refresh_fact_days(store: TableStore, touched: DataFrame, locations: DataFrame, as_of) -> None:
     """Recompute the fact rows of the touched pairs from stored silver and upsert them."""
-    touched = broadcast_if_small(touched)
-    tables = {}
-    for feed in FEEDS:
-        rows = _stored_for_days(store, feed, touched)
-        if rows is None:
-            rows = store.spark.createDataFrame([], _empty_silver_schema(store.spark, feed))
-        tables[feed.silver] = rows
+    scratch = Scratch(store.spark, "touched-days")
+    touched = scratch.keep(touched, "days")
+    tables = {feed.silver: _stored_for_days(store, feed, touched) for feed in FEEDS}
     fact = gold.daily_fact(
         tables[FORECAST.silver],
         tables[AIR_QUALITY.silver],
@@ -91,6 +83,7 @@ def refresh_fact_days(store: TableStore, touched: DataFrame, locations: DataFram
         dimensions.dim_date(store.spark, as_of),
     )
     store.upsert(fact, "fct_daily_weather", gold.DAY_KEY, fact_partition())
+    scratch.drop("days")
 
 
 def _empty_silver_schema(spark: SparkSession, feed: Feed):
@@ -135,9 +128,14 @@ def run_silver_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_silver_batch(store, feed, batch)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
+        # Ranking, and the refresh after it, read the batch once each.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            upsert_silver_batch(store, feed, batch)
+            if on_batch is not None:
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     query = (
         bronze_stream(spark, source[0], feed, source[1], files_per_batch)
