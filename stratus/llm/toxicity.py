@@ -33,6 +33,7 @@ SAMPLE = 20_000
 LEAST_TEXTS, LEAST_CHI_SQUARED = 4, 18.0
 EPOCHS, BATCH, RATE, DECAY = 60, 256, 0.3, 1e-6
 STEMS = (4, 5)
+RANGE = 1 << 28
 TERMS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -83,20 +84,31 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The buckets whose presence depends on the label."""
-    buckets, at = np.unique(np.concatenate([*texts, np.zeros(0, np.uint32)]), return_inverse=True)
-    seen = np.bincount(at, minlength=len(buckets)).astype(float)
-    toxic = np.bincount(at, np.repeat(labels, [len(t) for t in texts]), len(buckets))
+    nothing = np.zeros(0, np.uint32)
+    buckets, seen = np.unique(np.concatenate([*texts, nothing]), return_counts=True)
+    common = seen >= LEAST_TEXTS
+    buckets, seen = buckets[common], seen[common].astype(float)
+    found, times = np.unique(np.concatenate([*(t for t, y in zip(texts, labels) if y), nothing]), return_counts=True)
+    toxic = np.zeros(len(buckets))
+    _, at, of = np.intersect1d(buckets, found, assume_unique=True, return_indices=True)
+    toxic[at] = times[of]
     n, positive = len(labels), labels.sum()
     spread = seen * (n - seen) * positive * (n - positive)
     chi_squared = n * (toxic * n - seen * positive) ** 2 / np.maximum(spread, 1e-9)
-    return buckets[(seen >= LEAST_TEXTS) & (chi_squared >= LEAST_CHI_SQUARED)]
+    return buckets[chi_squared >= LEAST_CHI_SQUARED]
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
     """Fit by AdaGrad on log loss; without both labels the score is constant."""
     share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
     both = 0 < labels.sum() < len(labels)
-    buckets = telling_terms(texts, labels) if both else np.zeros(0, np.uint32)
+    buckets = np.zeros(0, np.uint32)
+    # One range of buckets at a time: most terms of a sample are rare and soon dropped.
+    for low in range(0, 1 << 32 if both else 0, RANGE):
+        inside = [t[np.searchsorted(t, np.uint32(low)) :] for t in texts]
+        inside = [t[: np.searchsorted(t, np.uint32(low + RANGE - 1), side="right")] for t in inside]
+        buckets = np.append(buckets, telling_terms(inside, labels))
+    texts = [np.intersect1d(t, buckets, assume_unique=True) for t in texts]
     rng, size = np.random.default_rng(seed), len(buckets)
     model = Model(buckets, float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.01, (size, FACTORS)))
     at, rows = model.places(texts)
