@@ -16,7 +16,7 @@ from stratus.sources.tables import read_input
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules on their own or with their host."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, Scratch(spark, "quality"))
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -117,10 +117,10 @@ def test_quality_counts_and_hosts(spark):
     assert judged[300].kept and judged[101].kept and not judged[100].kept
     r = judged[301]
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (13, 19, 2, 1, 11)
-    kept = quality.keep_good(docs)
+    kept = quality.keep_good(docs, Scratch(spark, "t"))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, r in judged.items() if r.kept)
-    assert quality.judge(docs.limit(0), Scratch(spark, "t")).count() == quality.keep_good(docs.limit(0)).count() == 0
+    assert quality.judge(docs.limit(0), Scratch(spark, "t")).count() == quality.keep_good(docs.limit(0), Scratch(spark, "t")).count() == 0
 
 
 def test_factors_learn_what_single_terms_cannot():
