@@ -46,9 +46,17 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class State(dict):
-    """A set of configurations; maps a byte to the tokens written and the next state."""
+    """Configurations; maps a byte to the tokens written and the next state.
 
-    __slots__ = ("configurations",)
+    They stand in the order in which their unfinished tokens began.  The last one has
+    none: it is the encoding of all bytes read, and as such the only one.
+    """
+
+    __slots__ = ("configurations", "transducer")
+
+    def __missing__(self, byte: int) -> tuple[tuple[int, ...], State]:
+        self[byte] = self.transducer.move(self.configurations, byte)
+        return self[byte]
 
 
 class Transducer:
@@ -61,13 +69,13 @@ class Transducer:
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[frozenset[Configuration], State] = {}
-        self.start = self._state(frozenset([(-1, b"", ())]))
+        self.states: dict[tuple[Configuration, ...], State] = {}
+        self.start = self._state(((-1, b"", ()),))
 
-    def _state(self, configurations: frozenset[Configuration]) -> State:
+    def _state(self, configurations: tuple[Configuration, ...]) -> State:
         if configurations not in self.states:
             state = self.states[configurations] = State()
-            state.configurations = configurations
+            state.configurations, state.transducer = configurations, self
         return self.states[configurations]
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -115,22 +123,26 @@ class Transducer:
                     j += 1
         return self.neighbours[pair]
 
-    def _move(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
+    def move(self, configurations: tuple[Configuration, ...], byte: int) -> tuple[tuple[int, ...], State]:
+        """Read one byte: the tokens that are now certain, and the next state."""
         reached: list[Configuration] = []
-        for last, read, waiting in state.configurations:
+        whole: Configuration | None = None
+        for last, read, waiting in configurations:
             read += BYTES[byte]
             if read in self.longer:
                 reached.append((last, read, waiting))
-            token = self.ranks.get(read)
-            if token is not None and self._may_follow(last, token):
-                reached.append((token, b"", (*waiting, token)))
-        agreed, shortest = 0, min(len(waiting) for *_, waiting in reached)
-        while agreed < shortest and len({waiting[agreed] for *_, waiting in reached}) == 1:
+            if whole is None and (token := self.ranks.get(read)) is not None and self._may_follow(last, token):
+                whole = token, b"", (*waiting, token)
+        reached.append(whole)
+        agreed = 0
+        for tokens in zip(*[waiting for *_, waiting in reached]):
+            if tokens.count(tokens[0]) < len(tokens):
+                break
             agreed += 1
-        written = reached[0][2][:agreed]
-        after = self._state(frozenset((last, read, waiting[agreed:]) for last, read, waiting in reached))
-        state[byte] = written, after
-        return written, after
+        written = whole[2][:agreed]
+        if agreed:
+            reached = [(last, read, waiting[agreed:]) for last, read, waiting in reached]
+        return written, self._state(tuple(reached))
 
     def encode(self, piece: bytes) -> list[int]:
         """The ranks of one piece's tokens."""
@@ -140,10 +152,11 @@ class Transducer:
             self._restart()
         state, ids = self.start, []
         for byte in piece:
-            move = state.get(byte)
-            written, state = move if move is not None else self._move(state, byte)
-            ids += written
-        return ids + [t for _, read, waiting in state.configurations if not read for t in waiting]
+            written, state = state[byte]
+            if written:
+                ids += written
+        ids += state.configurations[-1][2]
+        return ids
 
 
 #: Bounds of the second byte of a character where the first byte narrows them.
@@ -210,6 +223,7 @@ class Codec:
         self.transducer = Transducer(load_ranks(path))
         self.decoder = StreamDecoder(self.transducer.tokens)
         self.split = regex.compile(SPLIT).findall
+        self.decimal = {i: str(i) for i in self.transducer.tokens}
         self.known: Recent[list[int]] = Recent()
 
     def encode(self, text: str | None) -> Iterator[list[int]]:
@@ -278,7 +292,7 @@ def round_trip(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str =
         both, count, written, read = codec(ranks), 0, hashlib.sha256(), hashlib.sha256()
         for ids in both.encode(value):
             if ids:
-                written.update((" " * (count > 0) + " ".join(map(str, ids))).encode())
+                written.update((" " * (count > 0) + " ".join(map(both.decimal.__getitem__, ids))).encode())
                 count += len(ids)
                 read.update(both.decoder.feed(ids).encode())
         read.update(both.decoder.finish().encode())
