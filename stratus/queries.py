@@ -24,7 +24,7 @@ from stratus.plans.refresh import partition_day
 from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import TableStore, new_run_root
 from stratus.operators import payloads
-from stratus.plans import ingest, monitoring
+from stratus.plans import ingest, insights, monitoring
 from stratus.streaming import ingest as ingest_stream
 from stratus.streaming import silver as silver_stream
 from stratus.sources.requests import build_requests
@@ -458,6 +458,26 @@ def bronze_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.bronze_profile(_bronze(spark, tables_dir))
 
 
+# -- weather reports ---------------------------------------------------------
+# PM2.5 in µg/m³ above which an hour counts towards a health warning.
+PM2_5_LIMIT = 15
+
+
+def bad_air_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of consecutive hours in which a site's PM2.5 stays above the limit."""
+    return insights.bad_air_spells(_silver(spark, tables_dir, AIR_QUALITY), PM2_5_LIMIT)
+
+
+def climate_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each forecast day's maximum temperature against the site's normal for the time of year."""
+    return insights.climate_departures(_silver(spark, tables_dir, FORECAST), _silver(spark, tables_dir, ARCHIVE))
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far forecasts were from the archive reading, per site and days ahead."""
+    return insights.forecast_accuracy(typed_forecast(spark, tables_dir), _silver(spark, tables_dir, ARCHIVE))
+
+
 # -- streaming ---------------------------------------------------------------
 def _stream_silver(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
     store = _store(spark)
