@@ -4,15 +4,31 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
+#: Elements of formulas, whose text belongs to the sentence around them.
+MATH = frozenset(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 #: Elements inside a line of text: they end no block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
-)
+) | MATH
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style template noscript iframe object svg math canvas audio video".split())
+HIDDEN = frozenset(
+    "script style template noscript iframe object svg canvas audio video annotation annotation-xml".split()
+)
+#: Hidden elements that a new element inside them doesn't end together with one around them.
+SEALED = frozenset("template noscript iframe object".split())
+#: Elements that can't be part of a drawing, so that they end an open one, unless they lie in its embedded HTML.
+ENDS_SVG = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+SVG_HTML = frozenset("foreignobject desc title".split())
 #: Open elements that a new one of a kind ends, unless an element of the last kind lies between.
 ENDED_BY = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -56,30 +72,46 @@ class _Reader(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(text, tuple(self.open), self.linked))
+                shown = takewhile(lambda e: e.tag not in HIDDEN, self.open)
+                self.blocks.append(Block(text, tuple(e for e in shown if e.tag not in INLINE), self.linked))
             self.parts, self.linked = [], 0
 
     def close(self) -> None:
         super().close()
         self.end_block()
 
-    def _end(self, tags: set[str], barriers: set[str]) -> None:
+    def _cut(self, place: int) -> None:
+        """End the open element at ``place`` and all inside it."""
+        self.hidden -= sum(e.tag in HIDDEN for e in self.open[place:])
+        del self.open[place:]
+
+    def _end(self, tags: set[str], barriers: frozenset[str] | set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag in tags:
-                del self.open[i:]
+                self._cut(i)
                 return self._end(tags, barriers)
-            if self.open[i].tag in barriers:
+            if self.open[i].tag in barriers or self.open[i].tag in SEALED:
                 return None
         return None
 
+    def _drawing(self) -> bool:
+        return self.hidden > 0 and any(e.tag == "svg" for e in self.open)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN:
-            self.hidden += 1
+        if tag in ENDS_SVG and self._drawing():
+            self._end({"svg"}, SVG_HTML)
+        if tag in HIDDEN or self._drawing():
+            self.hidden += tag in HIDDEN
+            if tag not in VOID:
+                self.open.append(Element(tag, ()))
         elif tag in ("br", "img"):
             self.parts.append(" ")
-        elif tag == "a":
-            self.links = 1
-        elif tag not in INLINE:
+        elif tag in INLINE:
+            if tag == "a":
+                self.links = 1
+            if tag not in VOID:
+                self.open.append(Element(tag, ()))
+        else:
             self.end_block()
             self.links = 0
             self._end({"p"}, {"table", "button"})
@@ -89,20 +121,35 @@ class _Reader(HTMLParser):
                 self.open.append(Element(tag, _names(attributes)))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag in MATH or self._drawing() and tag not in ENDS_SVG:
+            return
         if tag not in HIDDEN or tag == "script":
             self.handle_starttag(tag, attributes)
 
+    def _end_inline(self, tag: str) -> None:
+        """End an element of the current line, with hidden ones inside it."""
+        drawing = self._drawing()
+        for i in range(len(self.open) - 1, -1, -1):
+            at = self.open[i].tag
+            if at == tag:
+                return self._cut(i)
+            drawing = drawing and at != "svg"
+            if not drawing and at not in INLINE and at not in HIDDEN:
+                return None
+        return None
+
     def handle_endtag(self, tag: str) -> None:
-        if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
-        elif tag == "a":
+        if tag == "a":
             self.links = 0
-        elif tag not in INLINE and tag not in VOID:
-            self.end_block()
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i].tag == tag:
-                    del self.open[i:]
-                    break
+        if tag in INLINE:
+            self._end_inline(tag)
+        elif tag not in VOID:
+            place = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
+            inside = tag in HIDDEN or place is not None and any(e.tag == "svg" for e in self.open[:place])
+            if not inside:
+                self.end_block()
+            if place is not None:
+                self._cut(place)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

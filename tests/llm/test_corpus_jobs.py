@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stratus.llm import edit_fingerprints, encoding, packing, quality, token_counts, token_files, toxicity, url_rules
+from stratus.llm.blocks import read_blocks
 from stratus.llm.layouts import labelled_pages
 from stratus.llm.main_text import default_model, extract, main_text
 from stratus.sinks.scratch import Scratch
@@ -169,6 +170,31 @@ def test_main_text_of_held_out_layouts(spark):
     assert [r.n_chars for r in got[1:3]] == [0, 0] and len(got) == 4
 
 
+@pytest.mark.parametrize("tag", ["audio", "video", "canvas", "noscript", "svg", "object"])
+@pytest.mark.parametrize("around", ["div", "span"])
+def test_unclosed_hidden_elements_end_with_the_one_around(tag, around):
+    page = f"<body><{around}><{tag} src=x>Hidden.</{around}><article><p>Shown.</p></article></body>"
+    (block,) = read_blocks(page)
+    assert (block.text, [e.tag for e in block.around]) == ("Shown.", ["body", "article", "p"])
+
+
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>, stop.</p>", ["If x=2, stop."]),
+        ("<p>One <svg><title>Icon</title><g><path d=x /></g></svg> line.</p>", ["One line."]),
+        ("<svg><g><path><p>After.</p>", ["After."]),
+        ("<p><span><svg><g></span>After.</p>", ["After."]),
+        ("<svg><foreignObject><div>Label</div></foreignObject></svg><p>After.</p>", ["After."]),
+        ("<p>Before.<noscript><p>Switch it on.</p></noscript></p><p>After.</p>", ["Before.", "After."]),
+        ("<div><video><source src=x><p>No video.</p></video>After.</div>", ["After."]),
+        ("<p><video src=x><p>After.</p>", ["After."]),
+    ],
+)
+def test_hidden_elements_and_formulas(page, texts):
+    assert [block.text for block in read_blocks(page)] == texts
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choices("abcdefgh ", k=rng.randint(300, 3000))) for _ in range(80)]
