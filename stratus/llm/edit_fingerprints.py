@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm import probes
@@ -206,6 +206,8 @@ def compare_with_edited(docs: DataFrame, scratch: Scratch, doc_id: str = "doc_id
     that a document's successor is in its task; only the last document of each
     task is joined to the first of the next.  NULL ids come first, rows that share
     an id are ordered by their text's hash, and a NULL text counts as empty.
+    ``component_id`` is the smallest id among the documents that links between
+    similar fingerprints reach.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
@@ -218,7 +220,9 @@ def compare_with_edited(docs: DataFrame, scratch: Scratch, doc_id: str = "doc_id
     firsts = ends.select(F.col("task").alias("after"), F.col("first").alias("following"))
     joined = ends.join(after, "task").join(firsts, "after").select("doc_id", "last", "following")
     inside = walked.where("task IS NULL").drop("task", "first", "last")
-    return inside.unionByName(joined.mapInArrow(_across_tasks, RESULT))
+    compared = scratch.keep(inside.unionByName(joined.mapInArrow(_across_tasks, RESULT)), "compared")
+    scratch.drop("walked")
+    return compared.join(similar_groups(compared, scratch), "fingerprint").select(*compared.columns, "component_id")
 
 
 def _alike(least: float) -> probes.Near:
@@ -229,14 +233,34 @@ def _alike(least: float) -> probes.Near:
     return near
 
 
+def similar_groups(prints: DataFrame, scratch: Scratch, least: float = 0.8) -> DataFrame:
+    """``component_id`` for each distinct ``fingerprint`` of stored rows with ``doc_id``.
+
+    Fingerprints that agree in all slots of some sampled band meet there and are
+    compared in full.  With 40 bands of 8 slots, a pair that agrees in 0.8 of the
+    slots is missed about once in 1,500.  Equal fingerprints are merged first.
+    Most bands of a text are its own, so hashes find those that several
+    fingerprints share before any fingerprint is moved.
+    """
+    distinct = scratch.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
+    bands = [F.xxhash64(*[F.substring("fingerprint", int(i) + 1, 1) for i in band]) for band in BAND_OF]
+    met = distinct.select(F.posexplode(F.array(*bands)).alias("probe", "key"), F.xxhash64("fingerprint").alias("hash"))
+    met = met.withColumn("number", F.count("*").over(Window.partitionBy("probe", "key"))).where("number > 1")
+    values = distinct.select(F.xxhash64("fingerprint").alias("hash"), F.col("fingerprint").alias("value"))
+    shared = scratch.keep(met.join(values, "hash").select("probe", "key", "value"), "shared")
+    groups = connected_components(probes.links(shared, _alike(least), scratch), scratch)
+    labelled = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return labelled.join(smallest, "component").select("fingerprint", "component_id")
+
+
 def similar_documents(
     docs: DataFrame, scratch: Scratch, least: float = 0.8, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Groups of documents whose fingerprints agree in a share ``least`` of slots.
 
-    Fingerprints that agree in all slots of some sampled band meet there and are
-    compared in full.  With 40 bands of 8 slots, a pair that agrees in 0.8 of the
-    slots is missed about once in 1,500.  Equal fingerprints are merged first.
     Returns ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that
     links reach, for each row of ``docs``.
     """
@@ -249,13 +273,4 @@ def similar_documents(
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     prints = scratch.keep(source.mapInArrow(compute, f"doc_id {kind}, fingerprint string"), "prints")
-    distinct = scratch.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    bands = [F.xxhash64(*[F.substring("fingerprint", int(i) + 1, 1) for i in band]) for band in BAND_OF]
-    met = distinct.select(F.posexplode(F.array(*bands)).alias("probe", "key"), F.col("fingerprint").alias("value"))
-    groups = connected_components(probes.links(met, _alike(least), scratch), scratch)
-    labelled = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(similar_groups(prints, scratch, least), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -58,7 +58,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edited_document_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edit fingerprints of each document and of the document with its last half replaced."""
+    """Each document's edit fingerprint, its group, and the fingerprint with the text's last half replaced."""
     return edit_fingerprints.compare_with_edited(read_input(spark, tables_dir, "documents"), Scratch(spark, "edited"))
 
 

@@ -218,6 +218,17 @@ def test_edited_texts_take_from_the_next_document(spark):
     assert edit_fingerprints.compare_with_edited(docs.limit(0), Scratch(spark, "t")).count() == 0
 
 
+def test_compared_documents_have_their_group(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(20)]
+    rows = [*enumerate(texts), *((100 + i, t[:1900] + "XY" + t[1900:]) for i, t in enumerate(texts)), (200, texts[3]), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in edit_fingerprints.compare_with_edited(docs, Scratch(spark, "t")).collect()}
+    close = [edit_fingerprints.likeness(got[i].fingerprint, got[100 + i].fingerprint) >= 0.8 for i in range(20)]
+    assert sum(close) > 10 and [got[100 + i].component_id == i for i in range(20)] == close
+    assert got[200].component_id == 3 and got[None].component_id is None and len(got) == len(rows)
+
+
 def test_pipeline_keeps_clean_documents(spark):
     rows = made_up_documents(40)
     # Invented insult that marks the toxic texts of this test, and copies of one clean text.
