@@ -103,7 +103,7 @@ def fillings(left: np.ndarray, longest: int, room: int) -> Iterator[tuple[int, .
         while i < len(lengths) and reach[i] >> total & 1:
             n = lengths[i]
             if n <= total and free[n] > chosen.count(n):
-                merged = any(free[n + other] > 0 for other in chosen if n + other <= room)
+                merged = any(free[n + other] > chosen.count(n + other) for other in chosen if n + other <= room)
                 if not merged:
                     yield from make(total - n, i, (*chosen, n))
             i += 1

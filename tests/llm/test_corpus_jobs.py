@@ -89,6 +89,13 @@ def test_plan_is_as_short_as_any(lengths):
     assert sum(run.times for run in runs) == (fewest(sorted(lengths)[::-1][:8], []) if len(lengths) <= 8 else sum(lengths) // 10)
 
 
+def test_last_piece_of_a_length_replaces_no_others():
+    left = np.bincount([10, 4, 2, 2], minlength=19)
+    assert next(packing.fillings(left, 10, 8)) == (4, 2, 2)
+    runs = packing.plan(np.bincount([1, 3, 3, 3, 4, 4, 4, 6, 8], minlength=13))
+    assert sum(run.times for run in runs) == 3
+
+
 def test_packed_pieces_make_up_the_documents(spark, docs, tokenizer):
     pieces = packing.cut_documents(docs, tokenizer, 2, length=128, with_ids=True)
     packed = packing.pack(Scratch(spark, "t").keep(pieces, "pieces"), 128)
