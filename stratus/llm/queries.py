@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import byte_bpe, edit_fingerprints, main_text, packing, quality, simhash, token_counts, token_files
 from stratus.llm import toxicity, url_rules
-from stratus.sinks.scratch import Scratch
+from stratus.sinks.scratch import Scratch, shared_root
 from stratus.sources.tables import read_input
 
 #: Most tokens a document may have in one training sequence of the larger models.
@@ -51,8 +51,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it exceeds the token limit."""
-    cache = token_counts.CountCache(spark, Scratch(spark, "token-counts").path("cache"))
+    """Bytes and tokens of each document, and whether it exceeds the token limit; later runs reuse the counts."""
+    cache = token_counts.CountCache(spark, f"{shared_root(spark)}/token-counts/cache")
     counts = token_counts.token_counts(read_input(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 

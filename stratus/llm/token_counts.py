@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,10 @@ SCHEMA = "content binary, n_tokens long, tokenizer string"
 
 
 class CountCache:
-    """Stored counts under one folder, a partition for each tokenizer version."""
+    """Stored counts under one folder, a partition for each tokenizer version.
+
+    Each append has a folder of its own, so that several runs can share a cache.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -38,7 +42,8 @@ class CountCache:
         return stored.where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
     def append(self, counts: DataFrame, version: str) -> None:
-        counts.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(self.path)
+        folder = f"{self.path}/run={uuid.uuid4().hex}"
+        counts.withColumn("tokenizer", F.lit(version)).write.partitionBy("tokenizer").parquet(folder)
 
 
 def tokenizer_version(path: str) -> tuple[str, bool]:

@@ -16,7 +16,8 @@ from stratus.llm import edit_fingerprints, encoding, packing, quality, token_cou
 from stratus.llm.blocks import read_blocks
 from stratus.llm.layouts import labelled_pages
 from stratus.llm.main_text import default_model, extract, main_text
-from stratus.sinks.scratch import Scratch
+from stratus.llm.queries import document_token_counts
+from stratus.sinks.scratch import Scratch, shared_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,6 +51,16 @@ def test_token_counts_are_cached(spark, docs, tokenizer, monkeypatch):
     assert token_counts.token_counts(docs.limit(0), tokenizer, cache).count() == 0
 
 
+def test_later_runs_reuse_token_counts(spark, tmp_path):
+    docs = spark.createDataFrame(made_up_documents(seed=5), DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    first = sorted(map(tuple, document_token_counts(spark, str(tmp_path)).collect()), key=str)
+    stored = spark.read.parquet(f"{shared_root(spark)}/token-counts/cache").count()
+    assert stored >= len({r[1] or "" for r in made_up_documents(seed=5)})
+    assert sorted(map(tuple, document_token_counts(spark, str(tmp_path)).collect()), key=str) == first
+    assert spark.read.parquet(f"{shared_root(spark)}/token-counts/cache").count() == stored
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     rng = np.random.default_rng(1)
