@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import byte_bpe, edit_fingerprints, main_text, packing, quality, simhash, token_counts, token_files
-from stratus.llm import toxicity, url_rules
+from stratus.llm import byte_bpe, edit_fingerprints, exact_copies, fill_in_middle, main_text, packing, quality, simhash
+from stratus.llm import token_counts, token_files, toxicity, url_rules
 from stratus.sinks.scratch import Scratch, shared_root
 from stratus.sources.tables import read_input
 
@@ -89,3 +89,13 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(docs, folder, vocabulary("word_bpe_49k.json"), FILED_END)
     length = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return token_files.read_token_files(spark, folder).select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of the documents with equal text stays, for each document."""
+    return exact_copies.copy_groups(read_input(spark, tables_dir, "documents"), Scratch(spark, "copies"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document rearranged for filling in its middle, as digests of the result and of the text rebuilt from it."""
+    return fill_in_middle.with_digests(fill_in_middle.fill_in_middle(read_input(spark, tables_dir, "documents")))
