@@ -5,12 +5,17 @@ A table is one of two kinds.
 *Appended tables* (bronze, quarantine) hold a folder for each run that wrote
 them, batch job or micro-batch alike.  A run can be read by itself, and a
 micro-batch that is replayed after a failure replaces its own folder only.
+Rewriting such a table (to compact it, or to take rows out) starts a new
+generation, a folder in which later runs go on.
 
-*Versioned tables* (silver, gold) are written to a new folder each time.  A
-small log says which folder holds the current rows of each partition.  Readers
-follow the newest log entry, which is one file, so a failure before it is written
-leaves the table as it was, and repeating the step gives the same result.
-Folders that the log no longer names stay until the table's owner removes them.
+*Versioned tables* (silver, gold) are written to a new folder each time.  The
+table's log says which folder holds the current rows of each partition, so a
+read is one scan over exactly these folders, however many writes came before.
+
+A log entry is one small file, and only the newest is opened.  A failure before
+it is written leaves the table as it was, and repeating the step gives the same
+result.  Folders that the newest entry no longer names stay until the table's
+owner removes them.
 
 There is one writer for each table at a time.
 """
@@ -18,9 +23,9 @@ There is one writer for each table at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +35,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from stratus.sinks.scratch import Scratch, shared_root
 
 PARTITION_COLUMN = "reading_day"
-RUN, VERSION, ENTRY = "stored_run", "stored_version", "entry"
-LOG_SCHEMA = f"day date, version string, layout string, {ENTRY} int"
+GENERATION, RUN, VERSION, ENTRY = "stored_generation", "stored_run", "stored_version", "entry"
+# For an appended table: its generation as version, and no layout.
+LOG_SCHEMA = "day date, version string, layout string"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_run_root(spark: SparkSession, prefix: str = "stratus-runs") -> str:
@@ -49,6 +56,11 @@ def found(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
+def _days(rows: DataFrame) -> set:
+    """The partitions that ``rows`` fall into; a calendar fixes how many there can be."""
+    return {row[0] for row in rows.select(PARTITION_COLUMN).distinct().collect()}
+
+
 class TableStore:
     """Named tables stored as Parquet under ``root``."""
 
@@ -63,29 +75,31 @@ class TableStore:
         return self._log(name) is not None or self._runs(name) is not None
 
     def read(self, name: str, days: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``days``, only partitions that table lists."""
+        """The table's current rows; with ``days``, only the partitions that table lists."""
         log = self._log(name)
-        if log is None:
+        if log is None or log[0].layout is None:
             runs = self._runs(name)
             if runs is None:
                 raise ValueError(f"no table {name!r} under {self.root}")
             return runs.drop(RUN)
-        rows = self._current(name, log)
-        if days is not None:
-            # Distinct days: a calendar fixes how many there can be.
-            rows = rows.join(F.broadcast(days.select(PARTITION_COLUMN).distinct()), PARTITION_COLUMN, "left_semi")
-        return rows.drop(PARTITION_COLUMN)
+        wanted = None if days is None else _days(days)
+        return self._current(name, log, wanted).drop(PARTITION_COLUMN)
 
     # -- appended tables ----------------------------------------------------
-    def _runs(self, name: str, run: str | None = None) -> DataFrame | None:
-        path = self.path(name)
-        target = path if run is None else f"{path}/{RUN}={run}"
-        rows = found(lambda: self.spark.read.option("basePath", path).parquet(target))
+    def _generation(self, name: str) -> str:
+        log = self._log(name)
+        if log and log[0].layout is not None:
+            raise ValueError(f"table {name!r} is replaced or upserted, not appended to")
+        return f"{self.path(name)}/{GENERATION}={log[0].version if log else 'first'}"
+
+    def _runs(self, name: str) -> DataFrame | None:
+        path = self._generation(name)
+        rows = found(lambda: self.spark.read.option("basePath", path).parquet(path))
         return rows if rows is None else rows.withColumn(RUN, F.col(RUN).cast("string"))
 
     def read_run(self, name: str, run: str) -> DataFrame:
         """The rows that one run appended."""
-        return self.spark.read.parquet(f"{self.path(name)}/{RUN}={run}")
+        return self.spark.read.parquet(f"{self._generation(name)}/{RUN}={run}")
 
     def append(self, df: DataFrame, name: str, run: str | None = None) -> str:
         """Append rows as they are and return the run's name.
@@ -93,9 +107,22 @@ class TableStore:
         A run that is written again under the same name replaces itself.
         """
         run = run or f"run-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN}={run}")
+        df.write.mode("overwrite").parquet(f"{self._generation(name)}/{RUN}={run}")
         return run
 
+    def rewrite(self, df: DataFrame, name: str) -> DataFrame:
+        """Make ``df`` the whole content of an appended table; later runs are added to it.
+
+        ``df`` may read the table itself: its rows go to a new generation, to which
+        readers switch in one step once all of them are written.
+        """
+        self._generation(name)
+        generation = f"generation-{uuid.uuid4().hex}"
+        # Files of even size, whatever the number and size of the runs before.
+        df.hint("rebalance").write.parquet(f"{self.path(name)}/{GENERATION}={generation}/{RUN}=rewritten")
+        self._write_log(name, [(None, generation, None)])
+        return self.read(name)
+
     def append_by_name(self, batch: DataFrame, name: str, text_columns: Sequence[str], run: str | None = None) -> str:
         """Append ``batch`` to an all-text table, matching columns by name.
 
@@ -117,42 +144,55 @@ class TableStore:
     def _log_path(self, name: str) -> str:
         return f"{self.path(name)}.log"
 
+    def _newest_entry(self, name: str) -> int | None:
+        """The number of the newest log entry, from the names of the log's files."""
+        log = found(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name)))
+        numbers = [int(n) for file in (log.inputFiles() if log else []) for n in re.findall(f"/{ENTRY}=([0-9]+)/", file)]
+        return max(numbers, default=None)
+
     def _log(self, name: str) -> list | None:
         """The newest log entry: one row for each partition of the table."""
-        log = found(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name)))
-        if log is None:
+        newest = self._newest_entry(name)
+        if newest is None:
             return None
-        newest = log.agg(F.max(ENTRY)).first()[0]
-        return log.where(F.col(ENTRY) == newest).collect()
-
-    def _current(self, name: str, log: list) -> DataFrame:
-        """Rows of the folders that the log names, with their partition column."""
-        layout = StructType.fromJson(json.loads(log[0].layout))
-        versions: dict[str, list] = {}
-        for row in log:
-            versions.setdefault(row.version, []).append(row.day)
-        parts = []
-        for version, days in versions.items():
-            rows = self.spark.read.schema(layout).parquet(f"{self.path(name)}/{VERSION}={version}")
-            current = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
-            if None in days:
-                current = current | F.col(PARTITION_COLUMN).isNull()
-            parts.append(rows.where(current) if len(versions) > 1 else rows)
-        return reduce(DataFrame.unionByName, parts)
-
-    def _write(self, rows: DataFrame, name: str, earlier: list, whole: bool = False) -> None:
-        """Write ``rows`` as a new version and log it, unless ``whole`` with the partitions it leaves alone."""
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self._log_path(name)}/{ENTRY}={newest}").collect()
+
+    def _write_log(self, name: str, rows: list[tuple]) -> None:
+        path = f"{self._log_path(name)}/{ENTRY}={1 + (self._newest_entry(name) or 0)}"
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(path)
+
+    def _current(self, name: str, log: list, days: set | None = None) -> DataFrame:
+        """Rows of all partitions, or of ``days``, with their partition column, in one scan."""
+        layout, path = StructType.fromJson(json.loads(log[0].layout)), self.path(name)
+        folders = [
+            f"{path}/{VERSION}={row.version}/{PARTITION_COLUMN}={NO_DAY if row.day is None else row.day}"
+            for row in log
+            if row.version is not None and (days is None or row.day in days)
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], layout)
+        return self.spark.read.schema(layout).option("basePath", path).parquet(*folders).select(*layout.names)
+
+    def _write(self, rows: DataFrame, name: str, kept: list) -> None:
+        """Write ``rows`` as a new version and log it together with the partitions ``kept`` as they are."""
         version, layout = uuid.uuid4().hex, rows.schema.json()
         path = f"{self.path(name)}/{VERSION}={version}"
         # A small day becomes one file and a large one several, whatever the number of tasks.
         rows.hint("rebalance", F.col(PARTITION_COLUMN)).write.partitionBy(PARTITION_COLUMN).parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path).select(PARTITION_COLUMN).distinct().collect()
-        days = {row[0] for row in written}
-        entry = 1 + max((row[ENTRY] for row in earlier), default=0)
-        kept = [] if whole else [(r.day, r.version, layout, entry) for r in earlier if r.day not in days]
-        new = [(day, version, layout, entry) for day in days] or [(None, version, layout, entry)]
-        log = self.spark.createDataFrame(kept + new, LOG_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        written = _days(self.spark.read.schema(rows.schema).parquet(path))
+        entry = [(r.day, r.version, layout) for r in kept if r.version is not None]
+        # A table without rows keeps its columns.
+        self._write_log(name, entry + [(day, version, layout) for day in written] or [(None, None, layout)])
+
+    def replace_days(self, df: DataFrame, name: str, partition_by: Column, days: DataFrame) -> DataFrame:
+        """Make ``df`` the whole content of the partitions that ``days`` lists; all others stay.
+
+        A listed partition without rows in ``df`` ends; ``df`` must not have rows of others.
+        """
+        replaced = _days(days)
+        kept = [row for row in self._log(name) or [] if row.day not in replaced]
+        self._write(df.withColumn(PARTITION_COLUMN, partition_by), name, kept)
+        return self.read(name)
 
     def replace(self, df: DataFrame, name: str, partition_by: Column | None = None) -> DataFrame:
         """Make ``df`` the table's whole content.
@@ -161,7 +201,7 @@ class TableStore:
         month, so that later upserts rewrite only what they touch.
         """
         day = F.lit(None).cast("date") if partition_by is None else partition_by
-        self._write(df.withColumn(PARTITION_COLUMN, day), name, self._log(name) or [], whole=True)
+        self._write(df.withColumn(PARTITION_COLUMN, day), name, [])
         return self.read(name)
 
     def upsert(
@@ -180,7 +220,8 @@ class TableStore:
         and the new rows together (for example the newest version), so a
         late older version cannot overwrite a newer stored one.  Only the
         partitions that the source touches are read and rewritten, and
-        repeating an upsert leaves the table unchanged.
+        repeating an upsert leaves the table unchanged.  A key must fix its
+        partition: stored rows in other partitions are not looked at.
         """
         entries = self._log(name)
         rows = source.withColumn(PARTITION_COLUMN, partition_by)
@@ -190,13 +231,12 @@ class TableStore:
         # The source is computed once; its days, its keys and its rows are then read from there.
         scratch = Scratch(self.spark, "upserts")
         rows = scratch.keep(rows, "source")
-        # Distinct days: a calendar fixes how many there can be.
-        touched = F.broadcast(rows.select(PARTITION_COLUMN).distinct())
-        stored = self._current(name, entries).join(touched, PARTITION_COLUMN, "left_semi").select(*rows.columns)
+        touched = _days(rows)
+        stored = self._current(name, entries, touched).select(*rows.columns)
         if resolve is None:
             merged = stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
         else:
             merged = resolve(stored.unionByName(rows)).select(*rows.columns)
-        self._write(merged, name, entries)
+        self._write(merged, name, [entry for entry in entries if entry.day not in touched])
         scratch.drop("source")
         return self.read(name)

@@ -109,10 +109,46 @@ def test_a_day_is_one_file_however_many_tasks_write_it(spark, store):
     assert len(store.replace(rows, "t", F.col("d")).inputFiles()) == 3
 
 
+def test_a_table_is_read_in_one_scan_however_often_it_was_written(spark, store):
+    day = lambda n: spark.createDataFrame([(f"k{n % 6}", n)], "k string, v int").withColumn("d", F.lit(DAY + dt.timedelta(n % 6)))
+    for n in range(12):
+        rows = store.upsert(day(n), "t", ["k"], F.col("d"))
+    assert sorted((r.k, r.v) for r in rows.collect()) == [(f"k{n}", n + 6) for n in range(6)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and len(rows.inputFiles()) == 6
+    # Only the newest entry is opened: the others may be unreadable.
+    for entry in range(1, 12):
+        for name in os.listdir(folder := f"{store.path('t')}.log/entry={entry}"):
+            if name.endswith(".parquet"):
+                open(f"{folder}/{name}", "wb").close()
+    assert store.read("t").count() == 6
+    days = spark.createDataFrame([(DAY,)], "reading_day date")
+    assert [r.k for r in store.read("t", days).collect()] == ["k0"]
+    assert store.replace_days(rows.limit(0), "t", F.col("d"), days).count() == 5
+    assert store.replace(rows.limit(0), "t", F.col("d")).count() == 0
+
+
+def test_a_rewritten_table_takes_further_runs(spark, store):
+    numbers = lambda *n: spark.createDataFrame([(i,) for i in n], "n int")
+    read = lambda: sorted(r.n for r in store.read("t").collect())
+    for n in range(3):
+        store.append(numbers(n, n), "t")
+    store.rewrite(store.read("t").distinct(), "t")
+    assert read() == [0, 1, 2] and len(store.read("t").inputFiles()) == 1
+    store.append(numbers(7), "t", "again")
+    store.append(numbers(8), "t", "again")
+    assert read() == [0, 1, 2, 8]
+    store.rewrite(store.read("t").limit(0), "t")
+    assert read() == []
+    with pytest.raises(ValueError, match="appended"):
+        store.replace(numbers(1), "v")
+        store.append(numbers(1), "v")
+
+
 def document(number="12.30"):
     # Made-up documents: numbers in all the spellings that JSON allows.
     hourly = {"time": ["2024-01-06T00:00"], "temperature_2m": ["#"], "precipitation": [None], "windspeed_10m": ["#"]}
-    return json.dumps({"note": 'a "7" b', "hourly": hourly | {"relativehumidity_2m": ["#"]}}).replace('"#"', number)
+    return json.dumps({"note": 'a "7" NaN b', "hourly": hourly | {"relativehumidity_2m": ["#"]}}).replace('"#"', number)
 
 
 def landed(spark, payloads, start=0):
@@ -124,6 +160,7 @@ def test_numbers_keep_their_text_and_only_json_is_accepted(spark, store):
     numbers = ["12.30", "1e5", "0.0001", "12345678.9", "-0", "1.230E+01"]
     # Deliberately broken documents, made up for this test.
     broken = [document() + " trailing", document().replace('"', "'"), "[1]", "7", "", document("1.2.3"), document("012"), document()[:-1]]
+    broken += [document("NaN"), document("-Infinity"), document("Infinity"), document("+INF")]
     run = ingest.ingest_feed(landed(spark, [document(n) for n in numbers] + broken), FORECAST, store)
     assert sorted(r.temperature_2m for r in ingest.appended_rows(store, FORECAST, run).collect()) == sorted(numbers)
     assert {r.reason for r in store.read("quarantine_forecast").collect()} == {"not_json"}
