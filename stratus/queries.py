@@ -10,6 +10,7 @@ the cluster's shared folder (``spark.checkpoint.dir``) and return what they stor
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from stratus.operators import payloads
 from stratus.plans import ingest, insights, monitoring
 from stratus.streaming import ingest as ingest_stream
 from stratus.streaming import silver as silver_stream
+from stratus.sources.fetch import RecordedService
 from stratus.sources.requests import build_requests
-from stratus.sources.tables import read_bronze, read_landed, read_locations
+from stratus.sources.tables import read_bronze, read_input, read_landed, read_locations
 
 # The calendar dimension's reference day for the reports below.
 CALENDAR_AS_OF = dt.date(2026, 7, 1)
@@ -396,6 +398,37 @@ def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(FORECAST.bronze)
 
 
+# -- fetching ----------------------------------------------------------------
+def _recorded_service(spark: SparkSession, tables_dir: str) -> RecordedService:
+    return RecordedService(read_input(spark, tables_dir, "served_responses"))
+
+
+def fetch_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the service's documents for all feeds and locations, answered from recorded responses."""
+    requests = ingest.all_requests(read_locations(spark, tables_dir))
+    return ingest.fetch_documents(requests, _recorded_service(spark, tables_dir), _store(spark))
+
+
+def fetch_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze rows of all three feeds that one fetch, answered from recorded responses, appends."""
+    store = _store(spark)
+    runs = ingest.fetch_to_bronze(read_locations(spark, tables_dir), _recorded_service(spark, tables_dir), store)
+    parts = []
+    for feed, run in runs.items():
+        rows = ingest.appended_rows(store, feed, run).withColumnRenamed(feed.time_column, "reading_time")
+        parts.append(rows.withColumn("feed", F.lit(feed.name)))
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return out.select("feed", "reading_time", "location_id", "ingested_at", *[v for feed in FEEDS for v in feed.variables])
+
+
+def complete_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive days that registered locations lack, fetched from recorded responses and appended."""
+    store = _store(spark)
+    store.append_by_name(read_bronze(spark, tables_dir, ARCHIVE), ARCHIVE.bronze, ARCHIVE.bronze_columns)
+    run = ingest.complete_archive(read_locations(spark, tables_dir), _recorded_service(spark, tables_dir), store)
+    return ingest.appended_rows(store, ARCHIVE, run)
+
+
 # -- requests ----------------------------------------------------------------
 def forecast_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One seven-day hourly forecast request per location row."""

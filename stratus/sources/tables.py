@@ -27,7 +27,16 @@ LANDED_SCHEMA = StructType(
         StructField("payload", StringType(), True),
     ]
 )
-INPUT_SCHEMAS = {**BRONZE_SCHEMAS, "locations": LOCATIONS_SCHEMA, "landed_payloads": LANDED_SCHEMA}
+SERVED_SCHEMA = (
+    "response_id long, endpoint string, batch_at string, latitude string, longitude string, "
+    "served_at string, status int, body string"
+)
+INPUT_SCHEMAS = {
+    **BRONZE_SCHEMAS,
+    "locations": LOCATIONS_SCHEMA,
+    "landed_payloads": LANDED_SCHEMA,
+    "served_responses": SERVED_SCHEMA,
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
