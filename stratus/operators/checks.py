@@ -97,6 +97,24 @@ class Check:
         return None
 
 
+def with_failed_checks(df: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``df`` with ``failed_checks``, the ``column:check`` names that each row fails.
+
+    Takes the checks that look at one row or its parent.  Here a NULL has no parent,
+    so it fails its referential check.
+    """
+    failures = [(check, check.row_failure()) for check in checks]
+    for number, check in enumerate(checks):
+        if check.name == RELATIONSHIPS:
+            found = f"__parent{number}"
+            parents = tables[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
+            df = df.join(parents.withColumn(found, F.lit(True)), check.column, "left")
+            failures.append((check, F.col(found).isNull()))
+    names = [F.when(failure, F.lit(f"{c.column}:{c.name}")) for c, failure in failures if failure is not None]
+    columns = [c for c in df.columns if not c.startswith("__parent")]
+    return df.select(*columns, F.array_compact(F.array(*names)).alias("failed_checks"))
+
+
 REPORT_COLUMNS = ["table_name", "column_name", "check_name", "failures", "status"]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,11 @@ GOLD_CHECKS = (
 SK_OF = {"stg_forecast": "forecast_sk", "stg_air_quality": "air_quality_sk", "stg_historical": "historical_sk"}
 
 
+def checked_columns(checks: Sequence[Check], table: str) -> list[str]:
+    """The columns of ``table`` that the checks look at."""
+    return list(dict.fromkeys(check.column for check in checks if check.table == table))
+
+
 def silver_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Failure count and status of each silver check."""
     return failure_counts(SILVER_CHECKS, tables)

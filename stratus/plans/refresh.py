@@ -1,6 +1,6 @@
-"""The quality-gated refresh job and the partial refresh of touched fact days.
+"""Refresh jobs: rebuilding silver and the fact, keeping them current, and taking fetches back.
 
-The refresh loads the seed, writes the silver tables, checks them, and only
+The gated refresh loads the seed, writes the silver tables, checks them, and only
 when every silver check passes rebuilds and checks the gold fact.  Checks run
 after the write: a failing silver check leaves the stored fact exactly as it
 was, and a failing gold check is reported but undoes nothing.
@@ -9,17 +9,23 @@ was, and a failing gold check is reported but undoes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratus.feeds import AIR_QUALITY, ARCHIVE, FEEDS, FORECAST, Feed
-from stratus.functions.casts import to_instant, to_local_date, to_local_time
+from stratus.functions.casts import to_instant
+from stratus.functions.keys import surrogate_key
+from stratus.operators.checks import with_failed_checks
+from stratus.operators.dedup import keep_one_version, version_order
 from stratus.plans import dimensions, gold, quality, silver
 from stratus.sinks.scratch import Scratch
-from stratus.sinks.store import TableStore
+from stratus.sinks.store import PARTITION_COLUMN, TableStore
+from stratus.sources.tables import BRONZE_SCHEMAS
 
 REFRESH_REPORT_SCHEMA = StructType(
     [
@@ -33,10 +39,16 @@ REFRESH_REPORT_SCHEMA = StructType(
 )
 
 
-def partition_day(feed: Feed):
-    """Day partition of a silver row: its local reading day, by month for the archive."""
-    day = F.to_date(F.col(feed.typed_time_column))
-    return F.trunc(day, "month") if feed is ARCHIVE else day
+def partition_of(day: Column, feed: Feed) -> Column:
+    """First day of the partition that a silver reading of ``day`` belongs to.
+
+    Hourly readings are kept by week, as a fetch covers about one, and the archive by month.
+    """
+    return F.trunc(day, "month" if feed is ARCHIVE else "week")
+
+
+def partition_day(feed: Feed) -> Column:
+    return partition_of(F.to_date(F.col(feed.typed_time_column)), feed)
 
 
 def fact_partition():
@@ -44,18 +56,30 @@ def fact_partition():
     return F.trunc("date_day", "month")
 
 
+def side_by_side(steps: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent steps at the same time, so that one's last tasks don't hold up the next."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: step.result() for name, step in running.items()}
+
+
 def write_silver(store: TableStore, bronze: Mapping[str, DataFrame], locations: DataFrame, spark: SparkSession, as_of) -> dict[str, DataFrame]:
     """Write seed, silver feeds and both dimensions; return them read back."""
-    out = {"locations": store.replace(dimensions.typed_seed(locations), "locations")}
-    for feed in (FORECAST, AIR_QUALITY):
+    def upserted(feed: Feed) -> DataFrame:
         rows = silver.current_readings(bronze[feed.bronze], feed)
-        out[feed.silver] = store.upsert(rows, feed.silver, [feed.sk_column], partition_day(feed))
-    out[ARCHIVE.silver] = store.replace(
-        silver.current_readings(bronze[ARCHIVE.bronze], ARCHIVE), ARCHIVE.silver, partition_day(ARCHIVE)
+        return store.upsert(rows, feed.silver, [feed.sk_column], partition_day(feed))
+
+    archive = silver.current_readings(bronze[ARCHIVE.bronze], ARCHIVE)
+    seed = store.replace(dimensions.typed_seed(locations), "locations")
+    return {"locations": seed} | side_by_side(
+        {
+            FORECAST.silver: lambda: upserted(FORECAST),
+            AIR_QUALITY.silver: lambda: upserted(AIR_QUALITY),
+            ARCHIVE.silver: lambda: store.replace(archive, ARCHIVE.silver, partition_day(ARCHIVE)),
+            "dim_location": lambda: store.replace(dimensions.dim_location(seed), "dim_location"),
+            "dim_date": lambda: store.replace(dimensions.dim_date(spark, as_of), "dim_date"),
+        }
     )
-    out["dim_location"] = store.replace(dimensions.dim_location(out["locations"]), "dim_location")
-    out["dim_date"] = store.replace(dimensions.dim_date(spark, as_of), "dim_date")
-    return out
 
 
 def write_fact(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,50 +117,138 @@ def gated_refresh(
     return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
 
 
-def touched_days(bronze: Mapping[str, DataFrame], cutoff: str) -> DataFrame:
-    """(location_id, date_day) pairs with a bronze row ingested at or after ``cutoff``."""
-    out = None
-    since = F.lit(cutoff).cast("timestamp")
-    for feed in FEEDS:
-        conv = to_local_date if feed is ARCHIVE else to_local_time
-        rows = (
-            bronze[feed.bronze]
-            .where(to_instant("ingested_at") >= since)
-            .select("location_id", F.to_date(conv(feed.time_column)).alias("date_day"))
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out.distinct()
+def quarantine_of(feed: Feed) -> str:
+    return f"quarantine_{feed.silver}"
 
 
-def refresh_touched(
+def quarantined_refresh(
+    spark: SparkSession,
     bronze: Mapping[str, DataFrame],
     locations: DataFrame,
-    dim_date: DataFrame,
     store: TableStore,
-    cutoff: str,
+    as_of: dt.date | str,
 ) -> DataFrame:
-    """Recompute the fact rows of touched days and upsert them into the stored fact.
+    """Rebuild silver and the fact, leaving out silver rows that fail a check.
 
-    Only bronze rows of touched (location, day) pairs are read into the
-    recomputation; every version of a touched reading shares its day, so
-    the kept versions are the same as in a full rebuild.  Returns the
-    refreshed fact rows as stored.
+    Such rows go to a quarantine table for each feed, with the names of the checks
+    they fail.  No older version takes their place.  Returns the stored fact.
     """
-    # The touched days are read four times, so they are stored once.
-    touched = Scratch(store.spark, "touched-days").keep(touched_days(bronze, cutoff), "days")
-    subset = {}
+    tables = write_silver(store, bronze, locations, spark, as_of)
     for feed in FEEDS:
-        conv = to_local_date if feed is ARCHIVE else to_local_time
-        rows = bronze[feed.bronze].withColumn("__day", F.to_date(conv(feed.time_column)))
-        subset[feed.bronze] = rows.join(
-            touched.withColumnRenamed("date_day", "__day"), ["location_id", "__day"], "left_semi"
-        ).drop("__day")
-    fact = gold.daily_fact(
-        silver.current_readings(subset[FORECAST.bronze], FORECAST),
-        silver.current_readings(subset[AIR_QUALITY.bronze], AIR_QUALITY),
-        silver.current_readings(subset[ARCHIVE.bronze], ARCHIVE),
+        checks = [check for check in quality.SILVER_CHECKS if check.table == feed.silver]
+        judged = with_failed_checks(tables[feed.silver], checks, tables)
+        store.replace(judged.where("size(failed_checks) > 0"), quarantine_of(feed))
+        tables[feed.silver] = judged.where("size(failed_checks) = 0").drop("failed_checks")
+    return write_fact(store, tables)
+
+
+# -- keeping stored tables current ---------------------------------------------
+def newest_per_key(feed: Feed) -> Callable[[DataFrame], DataFrame]:
+    """Choose one silver row per key among stored and new rows, by version."""
+    measures = [m.typed for m in feed.measures]
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return keep_one_version(
+            rows,
+            keys=[feed.sk_column],
+            order=version_order(F.col("ingested_at"), feed.keep),
+            tie_break=measures,
+        )
+
+    return resolve
+
+
+def upsert_silver_batch(store: TableStore, feed: Feed, bronze_rows: DataFrame) -> DataFrame:
+    """Rank a batch of bronze rows with the stored silver rows and upsert the winners."""
+    rows = silver.current_readings(bronze_rows, feed)
+    return store.upsert(rows, feed.silver, [feed.sk_column], partition_day(feed), resolve=newest_per_key(feed))
+
+
+def touched_pairs(bronze_rows: DataFrame, feed: Feed) -> DataFrame:
+    """Distinct (location_id, date_day) pairs of a batch of bronze rows."""
+    return bronze_rows.select("location_id", F.to_date(silver.typed_time(feed, feed.time_column)).alias("date_day")).distinct()
+
+
+def _stored_for_days(store: TableStore, feed: Feed, touched: DataFrame) -> DataFrame:
+    """Stored silver rows of the touched pairs, reading only their partitions."""
+    if not store.exists(feed.silver):
+        empty = store.spark.createDataFrame([], BRONZE_SCHEMAS[feed.bronze])
+        return silver.current_readings(empty, feed)
+    rows = store.read(feed.silver, touched.select(partition_of(F.col("date_day"), feed).alias(PARTITION_COLUMN)))
+    rows = rows.withColumn("__day", F.to_date(feed.typed_time_column))
+    return rows.join(touched.withColumnRenamed("date_day", "__day"), ["location_id", "__day"], "left_semi").drop("__day")
+
+
+def refresh_fact_days(store: TableStore, touched: DataFrame, locations: DataFrame, as_of) -> None:
+    """Recompute the fact rows of the touched pairs from stored silver.
+
+    They replace the stored rows of these pairs; a day that has lost its forecast
+    rows disappears.  Only the months of touched days are read and written.
+    """
+    scratch = Scratch(store.spark, "touched-days")
+    touched = scratch.keep(touched, "days")
+    tables = {feed.silver: _stored_for_days(store, feed, touched) for feed in FEEDS}
+    rows = gold.daily_fact(
+        tables[FORECAST.silver],
+        tables[AIR_QUALITY.silver],
+        tables[ARCHIVE.silver],
         dimensions.dim_location(locations),
-        dim_date,
+        dimensions.dim_date(store.spark, as_of),
     )
-    stored = store.upsert(fact, "fct_daily_weather", gold.DAY_KEY, fact_partition())
+    months = touched.select(fact_partition().alias(PARTITION_COLUMN))
+    if store.exists("fct_daily_weather"):
+        rows = store.read("fct_daily_weather", months).join(touched, gold.DAY_KEY, "left_anti").unionByName(rows)
+    store.replace_days(rows, "fct_daily_weather", fact_partition(), months)
+    scratch.drop("days")
+
+
+def refresh_touched(
+    new_rows: Mapping[str, DataFrame], locations: DataFrame, store: TableStore, as_of: dt.date | str
+) -> DataFrame:
+    """Bring stored silver and the fact up to date with newly ingested bronze rows.
+
+    Bronze is read for the new rows only: they are ranked with the stored silver rows
+    of the days they touch, and those days of the fact are recomputed from silver.
+    Returns the recomputed fact rows as stored.
+    """
+    scratch = Scratch(store.spark, "new-rows")
+    touched = reduce(DataFrame.unionByName, [touched_pairs(new_rows[f.bronze], f) for f in FEEDS]).distinct()
+    # Read again for the result.
+    touched = scratch.keep(touched, "touched")
+    side_by_side({f.silver: partial(upsert_silver_batch, store, f, new_rows[f.bronze]) for f in FEEDS})
+    refresh_fact_days(store, touched, locations, as_of)
+    stored = store.read("fct_daily_weather", touched.select(fact_partition().alias(PARTITION_COLUMN)))
     return stored.join(touched, gold.DAY_KEY, "left_semi")
+
+
+def withdraw_fetches(
+    store: TableStore, since: str, until: str, locations: DataFrame, as_of: dt.date | str
+) -> DataFrame:
+    """Take back all bronze rows ingested from ``since`` to ``until`` (excluded), as if never fetched.
+
+    In silver the next version in line takes the place of a withdrawn one, and only
+    touched days of the fact are recomputed.  Bronze is rewritten last, so that a run
+    that was cut off can be repeated; a second run changes nothing.  Returns the fact.
+    """
+    scratch = Scratch(store.spark, "withdrawn")
+    instant = to_instant("ingested_at", "ingested_at")
+    withdrawn = (instant >= F.lit(since).cast("timestamp")) & (instant < F.lit(until).cast("timestamp"))
+    touched, changed = [], []
+    for feed in FEEDS:
+        bronze, key = store.read(feed.bronze), list(feed.natural_key)
+        readings = scratch.keep(bronze.where(withdrawn).select(*key).distinct(), feed.name)
+        if readings.isEmpty():
+            continue
+        changed.append(feed)
+        pairs = touched_pairs(readings, feed)
+        touched.append(pairs)
+        days = pairs.select(partition_of(F.col("date_day"), feed).alias(PARTITION_COLUMN))
+        remaining = silver.current_readings(bronze.where(~withdrawn).join(readings, key, "left_semi"), feed)
+        gone = readings.select(surrogate_key(*key).alias(feed.sk_column))
+        others = store.read(feed.silver, days).join(gone, feed.sk_column, "left_anti")
+        store.replace_days(others.unionByName(remaining), feed.silver, partition_day(feed), days)
+    if touched:
+        refresh_fact_days(store, reduce(DataFrame.unionByName, touched).distinct(), locations, as_of)
+    for feed in changed:
+        store.rewrite(store.read(feed.bronze).where(~withdrawn), feed.bronze)
+    return store.read("fct_daily_weather")

@@ -11,13 +11,13 @@ from stratus.functions.keys import surrogate_key
 from stratus.operators.dedup import keep_one_version, version_order
 
 
-def _typed_time(feed: Feed, text_col: str):
+def typed_time(feed: Feed, text_col: str):
     if feed.typed_time_column == "date_day":
         return to_local_date(text_col, feed.time_column)
     return to_local_time(text_col, feed.time_column)
 
 
-def _typed_measures(feed: Feed):
+def typed_measures(feed: Feed):
     return [measure_cast(m.raw, m.dtype, m.raw).alias(m.typed) for m in feed.measures]
 
 
@@ -25,10 +25,10 @@ def typed_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Every bronze row with its text cast to the silver types, nothing removed."""
     exprs = {
         "location_id": F.col("location_id"),
-        feed.typed_time_column: _typed_time(feed, feed.time_column).alias(feed.typed_time_column),
+        feed.typed_time_column: typed_time(feed, feed.time_column).alias(feed.typed_time_column),
         "ingested_at": to_instant("ingested_at", "ingested_at").alias("ingested_at"),
     }
-    for e, m in zip(_typed_measures(feed), feed.measures):
+    for e, m in zip(typed_measures(feed), feed.measures):
         exprs[m.typed] = e
     return bronze.select(*[exprs[c] for c in feed.typed_columns])
 
@@ -64,7 +64,7 @@ def current_readings(bronze: DataFrame, feed: Feed) -> DataFrame:
     instant = to_instant("ingested_at", "ingested_at")
     typed = bronze.select(
         *key,
-        *_typed_measures(feed),
+        *typed_measures(feed),
         instant.alias("ingested_at"),
     )
     measures = [m.typed for m in feed.measures]
@@ -77,7 +77,7 @@ def current_readings(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
     exprs = {
         "location_id": F.col("location_id"),
-        feed.typed_time_column: _typed_time(feed, feed.time_column).alias(feed.typed_time_column),
+        feed.typed_time_column: typed_time(feed, feed.time_column).alias(feed.typed_time_column),
         "ingested_at": F.col("ingested_at"),
         **{m: F.col(m) for m in measures},
     }

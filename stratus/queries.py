@@ -19,8 +19,8 @@ from stratus.feeds import AIR_QUALITY, ARCHIVE, FEEDS, FORECAST
 from stratus.functions import calendar
 from stratus.functions.casts import to_instant, to_local_time
 from stratus.functions.keys import surrogate_key
-from stratus.operators import rollup
-from stratus.plans import dimensions, gold, quality, refresh, silver
+from stratus.operators import history, rollup
+from stratus.plans import compaction, dimensions, gold, quality, refresh, silver
 from stratus.plans.refresh import partition_day
 from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import TableStore, new_run_root
@@ -58,10 +58,10 @@ def _silver_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
     return tables
 
 
-def _kept(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables stored once, for reports that look at each several times."""
+def _kept(spark: SparkSession, tables: dict[str, DataFrame], checks) -> dict[str, DataFrame]:
+    """The columns that a suite checks, stored once, as it looks at each table several times."""
     scratch = Scratch(spark, "checked")
-    return {name: scratch.keep(rows, name) for name, rows in tables.items()}
+    return {name: scratch.keep(rows.select(*quality.checked_columns(checks, name)), name) for name, rows in tables.items()}
 
 
 # -- bronze deduplication ----------------------------------------------------
@@ -229,13 +229,15 @@ def check_extreme_cold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure count and status of the fifteen silver checks."""
-    return quality.silver_report(_kept(spark, _silver_tables(spark, tables_dir)))
+    tables = {feed.silver: _silver(spark, tables_dir, feed) for feed in FEEDS}
+    kept = _kept(spark, tables, quality.SILVER_CHECKS)
+    return quality.silver_report({**kept, "locations": read_locations(spark, tables_dir)})
 
 
 def gold_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure count and status of the seven gold checks on the daily fact."""
     tables = {
-        **_kept(spark, {"fct_daily_weather": build_fact(spark, tables_dir)}),
+        **_kept(spark, {"fct_daily_weather": build_fact(spark, tables_dir)}, quality.GOLD_CHECKS),
         "locations": read_locations(spark, tables_dir),
         "dim_date": dimensions.dim_date(spark, CALENDAR_AS_OF),
     }
@@ -271,31 +273,63 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*FORECAST.silver_columns)
 
 
+def _warehouse(spark: SparkSession, bronze: dict[str, DataFrame], locations: DataFrame) -> TableStore:
+    """A store with silver and the fact of the given bronze rows."""
+    store = _store(spark)
+    refresh.write_fact(store, refresh.write_silver(store, bronze, locations, spark, CALENDAR_AS_OF))
+    return store
+
+
 def refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute only the fact days touched by bronze rows ingested since the cutoff.
+    """Bring silver and the fact up to date with bronze rows ingested since the cutoff.
 
-    The stored fact starts as the fact of the rows loaded before the cutoff;
-    the touched days are recomputed from the whole tables and replace their
-    stored rows, and the refreshed rows are returned.
+    The stored tables start as those of the rows loaded before the cutoff; the fact
+    rows of the days that newer rows touch are recomputed and returned.
     """
+    bronze, locations = _bronze(spark, tables_dir), read_locations(spark, tables_dir)
+    store = _warehouse(spark, {name: _split(df, REFRESH_CUTOFF, before=True) for name, df in bronze.items()}, locations)
+    newer = {name: _split(df, REFRESH_CUTOFF, before=False) for name, df in bronze.items()}
+    return refresh.refresh_touched(newer, locations, store, CALENDAR_AS_OF).select(*gold.FACT_COLUMNS)
+
+
+def quarantined_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact built without silver rows that fail a check; those are kept aside."""
+    stored = refresh.quarantined_refresh(
+        spark, _bronze(spark, tables_dir), read_locations(spark, tables_dir), _store(spark), CALENDAR_AS_OF
+    )
+    return stored.select(*gold.FACT_COLUMNS)
+
+
+# -- care of bronze ------------------------------------------------------------
+# Superseded versions ingested since this instant are kept.
+KEEP_FROM = "2026-06-01T00:00:00Z"
+# A period whose fetches were faulty.
+WITHDRAWN = ("2026-01-10T00:00:00Z", "2026-01-17T00:00:00Z")
+
+
+def _stored_bronze(spark: SparkSession, tables_dir: str, store: TableStore) -> None:
+    for feed in FEEDS:
+        store.append_by_name(read_bronze(spark, tables_dir, feed), feed.bronze, feed.bronze_columns)
+
+
+def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the bronze tables, compact them, and report what was dropped from each."""
     store = _store(spark)
-    bronze = _bronze(spark, tables_dir)
+    _stored_bronze(spark, tables_dir, store)
+    return compaction.compact_bronze(store, KEEP_FROM)
+
+
+def withdraw_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact after the fetches of a faulty period were taken back."""
     locations = read_locations(spark, tables_dir)
-    cal = dimensions.dim_date(spark, CALENDAR_AS_OF)
-    earlier = {name: _split(df, REFRESH_CUTOFF, before=True) for name, df in bronze.items()}
-    store.replace(_fact_from(earlier, locations, cal), "fct_daily_weather", refresh.fact_partition())
-    refreshed = refresh.refresh_touched(bronze, locations, cal, store, REFRESH_CUTOFF)
-    return refreshed.select(*gold.FACT_COLUMNS)
+    store = _warehouse(spark, _bronze(spark, tables_dir), locations)
+    _stored_bronze(spark, tables_dir, store)
+    return refresh.withdraw_fetches(store, *WITHDRAWN, locations, CALENDAR_AS_OF).select(*gold.FACT_COLUMNS)
 
 
-def _fact_from(bronze: dict[str, DataFrame], locations: DataFrame, cal: DataFrame) -> DataFrame:
-    return gold.daily_fact(
-        silver.current_readings(bronze[FORECAST.bronze], FORECAST),
-        silver.current_readings(bronze[AIR_QUALITY.bronze], AIR_QUALITY),
-        silver.current_readings(bronze[ARCHIVE.bronze], ARCHIVE),
-        dimensions.dim_location(locations),
-        cal,
-    )
+def forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every forecast with the time during which it was the current one."""
+    return history.version_history(read_bronze(spark, tables_dir, FORECAST), FORECAST)
 
 
 # -- keys and calendar -------------------------------------------------------

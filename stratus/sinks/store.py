@@ -30,14 +30,16 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from stratus.sinks.scratch import Scratch, shared_root
 
 PARTITION_COLUMN = "reading_day"
 GENERATION, RUN, VERSION, ENTRY = "stored_generation", "stored_run", "stored_version", "entry"
 # For an appended table: its generation as version, and no layout.
-LOG_SCHEMA = "day date, version string, layout string"
+LOG_SCHEMA = StructType(
+    [StructField("day", DateType()), StructField("version", StringType()), StructField("layout", StringType())]
+)
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -159,7 +161,10 @@ class TableStore:
 
     def _write_log(self, name: str, rows: list[tuple]) -> None:
         path = f"{self._log_path(name)}/{ENTRY}={1 + (self._newest_entry(name) or 0)}"
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(path)
+        text = json.dumps([[day and day.isoformat(), version, layout] for day, version, layout in rows])
+        log = self.spark.range(0, 1, 1, 1).select(F.explode(F.from_json(F.lit(text), "array<array<string>>")).alias("r"))
+        columns = [F.col("r")[i].cast(field.dataType).alias(field.name) for i, field in enumerate(LOG_SCHEMA)]
+        log.select(*columns).write.parquet(path)
 
     def _current(self, name: str, log: list, days: set | None = None) -> DataFrame:
         """Rows of all partitions, or of ``days``, with their partition column, in one scan."""

@@ -21,76 +21,15 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.feeds import AIR_QUALITY, ARCHIVE, FEEDS, FORECAST, Feed
-from stratus.functions.casts import to_local_date, to_local_time
-from stratus.operators.dedup import keep_one_version, version_order
-from stratus.plans import dimensions, gold, silver
-from stratus.plans.refresh import fact_partition, partition_day
-from stratus.sinks.scratch import Scratch
-from stratus.sinks.store import PARTITION_COLUMN, TableStore
+from stratus.feeds import FEEDS, Feed
+from stratus.plans import gold
+from stratus.plans.refresh import refresh_fact_days, touched_pairs, upsert_silver_batch
+from stratus.sinks.store import TableStore
 from stratus.sources.tables import BRONZE_SCHEMAS
 
 
-def newest_per_key(feed: Feed) -> Callable[[DataFrame], DataFrame]:
-    """Choose one silver row per key among stored and new rows, by version."""
-    measures = [m.typed for m in feed.measures]
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        return keep_one_version(
-            rows,
-            keys=[feed.sk_column],
-            order=version_order(F.col("ingested_at"), feed.keep),
-            tie_break=measures,
-        )
-
-    return resolve
-
-
-def upsert_silver_batch(store: TableStore, feed: Feed, bronze_rows: DataFrame) -> DataFrame:
-    """Rank a batch of bronze rows with the stored silver rows and upsert the winners."""
-    rows = silver.current_readings(bronze_rows, feed)
-    return store.upsert(rows, feed.silver, [feed.sk_column], partition_day(feed), resolve=newest_per_key(feed))
-
-
-def touched_pairs(bronze_rows: DataFrame, feed: Feed) -> DataFrame:
-    """Distinct (location_id, date_day) pairs of a batch of bronze rows."""
-    conv = to_local_date if feed is ARCHIVE else to_local_time
-    return bronze_rows.select("location_id", F.to_date(conv(feed.time_column)).alias("date_day")).distinct()
-
-
-def _stored_for_days(store: TableStore, feed: Feed, touched: DataFrame) -> DataFrame:
-    """Stored silver rows of the touched pairs, reading only their partitions."""
-    if not store.exists(feed.silver):
-        return store.spark.createDataFrame([], _empty_silver_schema(store.spark, feed))
-    parts = touched.select((F.trunc("date_day", "month") if feed is ARCHIVE else F.col("date_day")).alias(PARTITION_COLUMN))
-    rows = store.read(feed.silver, parts).withColumn("__day", F.to_date(feed.typed_time_column))
-    return rows.join(touched.withColumnRenamed("date_day", "__day"), ["location_id", "__day"], "left_semi").drop("__day")
-
-
-def refresh_fact_days(store: TableStore, touched: DataFrame, locations: DataFrame, as_of) -> None:
-    """Recompute the fact rows of the touched pairs from stored silver and upsert them."""
-    scratch = Scratch(store.spark, "touched-days")
-    touched = scratch.keep(touched, "days")
-    tables = {feed.silver: _stored_for_days(store, feed, touched) for feed in FEEDS}
-    fact = gold.daily_fact(
-        tables[FORECAST.silver],
-        tables[AIR_QUALITY.silver],
-        tables[ARCHIVE.silver],
-        dimensions.dim_location(locations),
-        dimensions.dim_date(store.spark, as_of),
-    )
-    store.upsert(fact, "fct_daily_weather", gold.DAY_KEY, fact_partition())
-    scratch.drop("days")
-
-
-def _empty_silver_schema(spark: SparkSession, feed: Feed):
-    empty = spark.createDataFrame([], BRONZE_SCHEMAS[feed.bronze])
-    return silver.current_readings(empty, feed).schema
-
-
 def file_stream(
     spark: SparkSession, schema, folder: str, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
