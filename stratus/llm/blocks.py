@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import takewhile
@@ -13,8 +14,8 @@ MATH = frozenset(
 )
 #: Elements inside a line of text: they end no block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output picture progress "
+    "q rb rp rt rtc ruby s samp slot small source span strike strong sub sup time tt u var wbr".split()
 ) | MATH
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
@@ -41,6 +42,15 @@ ENDED_BY = {
 }
 
 
+#: Elements below this many open ones count as part of the lowest, as in browsers.  This bounds the work for a tag.
+DEEPEST = 512
+
+
+def in_line(tag: str) -> bool:
+    """Whether an element is part of a line of text; elements that a page defines itself are."""
+    return tag in INLINE or "-" in tag and tag not in HIDDEN
+
+
 @dataclass(frozen=True)
 class Element:
     tag: str
@@ -67,13 +77,24 @@ class _Reader(HTMLParser):
         self.open: list[Element] = []
         self.parts: list[str] = []
         self.linked = self.links = self.hidden = 0
+        self.around: tuple[Element, ...] | None = ()
+        self.too_deep: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section such as ``<![if ...]>``; like browsers, take a broken one for a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, 0)
 
     def end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                shown = takewhile(lambda e: e.tag not in HIDDEN, self.open)
-                self.blocks.append(Block(text, tuple(e for e in shown if e.tag not in INLINE), self.linked))
+                if self.around is None:
+                    shown = takewhile(lambda e: e.tag not in HIDDEN, self.open)
+                    self.around = tuple(e for e in shown if e.tag not in INLINE)
+                self.blocks.append(Block(text, self.around, self.linked))
             self.parts, self.linked = [], 0
 
     def close(self) -> None:
@@ -82,17 +103,26 @@ class _Reader(HTMLParser):
 
     def _cut(self, place: int) -> None:
         """End the open element at ``place`` and all inside it."""
+        self.around = None
+        self.too_deep.clear()
         self.hidden -= sum(e.tag in HIDDEN for e in self.open[place:])
         del self.open[place:]
 
+    def _push(self, tag: str, attributes: list[tuple[str, str | None]] = []) -> None:
+        if tag in VOID:
+            return
+        if len(self.open) < DEEPEST or tag in HIDDEN and self.hidden == 1:
+            self.open.append(Element(tag, _names(attributes)))
+            self.around = None
+        else:
+            self.too_deep[tag] += 1
+
     def _end(self, tags: set[str], barriers: frozenset[str] | set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag in tags:
                 self._cut(i)
-                return self._end(tags, barriers)
-            if self.open[i].tag in barriers or self.open[i].tag in SEALED:
-                return None
-        return None
+            elif self.open[i].tag in barriers or self.open[i].tag in SEALED:
+                return
 
     def _drawing(self) -> bool:
         return self.hidden > 0 and any(e.tag == "svg" for e in self.open)
@@ -102,23 +132,20 @@ class _Reader(HTMLParser):
             self._end({"svg"}, SVG_HTML)
         if tag in HIDDEN or self._drawing():
             self.hidden += tag in HIDDEN
-            if tag not in VOID:
-                self.open.append(Element(tag, ()))
-        elif tag in ("br", "img"):
+            self._push(tag)
+        elif tag == "br":
             self.parts.append(" ")
-        elif tag in INLINE:
+        elif in_line(tag):
             if tag == "a":
                 self.links = 1
-            if tag not in VOID:
-                self.open.append(Element(tag, ()))
+            self._push(tag, [] if tag in INLINE else attributes)
         else:
             self.end_block()
             self.links = 0
             self._end({"p"}, {"table", "button"})
             if tag in ENDED_BY:
                 self._end(*ENDED_BY[tag])
-            if tag not in VOID:
-                self.open.append(Element(tag, _names(attributes)))
+            self._push(tag, attributes)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in MATH or self._drawing() and tag not in ENDS_SVG:
@@ -134,14 +161,19 @@ class _Reader(HTMLParser):
             if at == tag:
                 return self._cut(i)
             drawing = drawing and at != "svg"
-            if not drawing and at not in INLINE and at not in HIDDEN:
+            if not drawing and not in_line(at) and at not in HIDDEN:
                 return None
         return None
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
-        if tag in INLINE:
+        if self.too_deep[tag]:
+            self.too_deep[tag] -= 1
+            self.hidden -= tag in HIDDEN
+            if not (in_line(tag) or self.hidden):
+                self.end_block()
+        elif in_line(tag):
             self._end_inline(tag)
         elif tag not in VOID:
             place = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)

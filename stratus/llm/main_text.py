@@ -18,27 +18,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from stratus.llm.blocks import Block, read_blocks
+from stratus.llm.blocks import Block, Element, read_blocks
 from stratus.llm.layouts import labelled_pages
 
 TRAINING_PAGES, EPOCHS, RATE, DECAY = 600, 6, 0.3, 1e-4
 
 
-def features(block: Block) -> list[str]:
-    """What the model knows about a block."""
+def surroundings(around: tuple[Element, ...]) -> set[str]:
+    """What the elements around a block say about it."""
     found = {"any"}
-    for element in block.around:
+    for element in around:
         found.add("in " + element.tag)
         found.update("named " + name for name in element.names)
-    if block.around:
-        found.add("directly in " + block.around[-1].tag)
-    words = block.text.count(" ") + 1
-    found.add(f"words {min(words.bit_length(), 6)}")
-    found.add(f"linked {round(3 * min(block.linked / len(block.text), 1))}")
-    found.add("sentence" if block.text[-1] in ".!?…\"”»" else "no sentence")
-    if "©" in block.text[:40]:
-        found.add("copyright")
-    return sorted(found)
+    if around:
+        found.add("directly in " + around[-1].tag)
+    return found
+
+
+def features(blocks: Iterable[Block]) -> Iterator[list[str]]:
+    """What the model knows about each block of a page."""
+    around, context = None, set()
+    for block in blocks:
+        # Neighbours in the same element share it.
+        if block.around is not around:
+            around, context = block.around, surroundings(block.around)
+        found = set(context)
+        words = block.text.count(" ") + 1
+        found.add(f"words {min(words.bit_length(), 6)}")
+        found.add(f"linked {round(3 * min(block.linked / len(block.text), 1))}")
+        found.add("sentence" if block.text[-1] in ".!?…\"”»" else "no sentence")
+        if "©" in block.text[:40]:
+            found.add("copyright")
+        yield sorted(found)
 
 
 def _add(a: float, b: float) -> float:
@@ -59,7 +70,7 @@ class Field:
     def decode(self, blocks: list[Block]) -> list[int]:
         """The best labels of a page: 1 for main text."""
         best, back = (0.0, 0.0), []
-        for i, own in enumerate(self.evidence(map(features, blocks))):
+        for i, own in enumerate(self.evidence(features(blocks))):
             step = [[best[a] + (self.follows[a][b] if i else 0.0) for a in (0, 1)] for b in (0, 1)]
             back.append([int(s[1] > s[0]) for s in step])
             best = max(step[0]), max(step[1]) + own
@@ -102,7 +113,7 @@ def train(pages: Iterable[tuple[str, set[str]]]) -> Field:
     for html, main in pages:
         if blocks := read_blocks(html):
             even = {" ".join(text.split()) for text in main}
-            examples.append(([features(b) for b in blocks], [int(b.text in even) for b in blocks]))
+            examples.append((list(features(blocks)), [int(b.text in even) for b in blocks]))
     model = Field()
     for epoch in range(EPOCHS):
         for blocks, labels in examples:

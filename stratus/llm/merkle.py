@@ -142,14 +142,19 @@ class NodeLog:
             number += 1
         return roots
 
-    def prove(self, nodes: DataFrame, roots: DataFrame, layers: int, number: int = 0) -> DataFrame:
+    def prove(self, nodes: DataFrame, roots: DataFrame | None, layers: int, number: int = 0) -> DataFrame:
         """``nodes`` (as for ``append``, with any further columns) with their ``proof``.
 
         ``roots`` has each ``tree`` and, as ``above``, the proof of its root in whatever
-        tree it belongs to; its other columns are passed on.  A range's root is proved
+        tree it belongs to; its other columns are passed on.  None stands for roots that
+        belong to no other tree.  A range's root is proved
         first, in the layer above, and that proof is shared by all nodes of the range.
         """
-        alone = nodes.where("size = 1").join(roots, "tree").withColumnRenamed("above", "proof")
+        alone = nodes.where("size = 1")
+        if roots is None:
+            alone = alone.withColumn("proof", F.array().cast(PROOF))
+        else:
+            alone = alone.join(roots, "tree").withColumnRenamed("above", "proof")
         if number == layers:
             return alone
         ranges = self.prove(self.layer(number), roots, layers, number + 1).drop("size")
@@ -192,8 +197,7 @@ class Manifest:
         """
         leaves = self.table("leaves") if leaves is None else leaves
         largest, groups = self.table("leaves").agg(F.max("size"), F.countDistinct("tree")).first()
-        top = self.spark.range(1).select(F.lit(0).cast("long").alias("tree"), F.array().cast(PROOF).alias("above"))
-        subroots = self.upper.prove(self._subroots(), top, layers_of(groups))
+        subroots = self.upper.prove(self._subroots(), None, layers_of(groups))
         roots = subroots.select(F.col("place").alias("tree"), F.col("digest").alias("subroot"), F.col("proof").alias("above"))
         return self.lower.prove(leaves, roots, layers_of(largest or 0)).drop("tree", "size", "place")
 

@@ -1,6 +1,7 @@
 """The corpus operators on small made-up rows, odd ones included."""
 
 import io
+import itertools
 import os
 import random
 import zlib
@@ -8,6 +9,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -15,7 +18,7 @@ import corpus_pipeline
 from stratus.llm import edit_fingerprints, encoding, packing, quality, token_counts, token_files, toxicity, url_rules
 from stratus.llm.blocks import read_blocks
 from stratus.llm.layouts import labelled_pages
-from stratus.llm.main_text import default_model, extract, main_text
+from stratus.llm.main_text import default_model, extract, features, main_text
 from stratus.llm.queries import document_token_counts
 from stratus.sinks.scratch import Scratch, shared_root
 
@@ -257,3 +260,43 @@ def test_pipeline_keeps_clean_documents(spark):
     labels = [(r[0], int(500 <= r[0] < 600)) for r in rows if r[0] < 1000]
     folder.keep(spark.createDataFrame(labels, "doc_id long, toxic int"), "labels.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder.root).collect()} == set(range(40))
+
+
+def texts(html):
+    return [block.text for block in read_blocks(html)]
+
+
+def test_broken_marks_and_elements_of_a_line():
+    for mark in ("<![ endif]>", "<![>", "<![foo[x]]>", "<![if !IE]>", "<!>", "</>", "<?x>"):
+        assert texts(f"<p>One</p>{mark}<p>Two{mark} three</p>") == ["One", "Two three"]
+    line = "<p>Hello <picture><source srcset=x><img src=y></picture> world, <ruby>a<rt>b</rt></ruby> <output>5</output> <x-y>t</x-y>.</p>"
+    assert texts(line) == ["Hello world, ab 5 t."]
+    assert texts("<p>A<img>b</p>") == ["Ab"]
+
+
+def test_deeply_nested_pages_are_read_in_little_time_and_memory():
+    deep = "<article><p>First.</p>" + "<div>" * 50_000 + "<p>Deep.</p>" + "</div>" * 50_000 + "<p>Last.</p></article><nav>Menu</nav>"
+    blocks = read_blocks(deep)
+    assert [b.text for b in blocks] == ["First.", "Deep.", "Last.", "Menu"]
+    assert [e.tag for e in blocks[2].around] == ["article", "p"] and [e.tag for e in blocks[3].around] == ["nav"]
+    unclosed = read_blocks("<div>x " * 20_000)
+    assert len(unclosed) == 20_000 and len({id(b.around) for b in unclosed}) <= 512
+
+
+@settings(deadline=None, max_examples=1500)
+@given(st.lists(st.sampled_from("< > </ <! <![ [ ] ]]> -- <!-- --> div p svg script math = \" ' & &#x ; / a x-y td <? é".split() + [" "])))
+def test_no_html_stops_the_reader(parts):
+    read_blocks("".join(parts))
+
+
+def test_the_best_labels_are_those_of_all_labellings():
+    model = default_model()
+    for html, _ in labelled_pages(8):
+        blocks = read_blocks(html)[:9]
+        own = model.evidence(features(blocks))
+
+        def score(labels):
+            return sum(x * y for x, y in zip(own, labels)) + sum(model.follows[a][b] for a, b in zip(labels, labels[1:]))
+
+        best = max(map(score, itertools.product((0, 1), repeat=len(blocks))))
+        assert score(model.decode(blocks)) == pytest.approx(best)
