@@ -130,16 +130,15 @@ def climate_departures(forecast: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def forecast_accuracy(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
-    """Mean and mean absolute error of forecasts by location and days ahead.
+def run_days(forecasts: DataFrame) -> DataFrame:
+    """The daily maximum, minimum and precipitation of each fetch, with the days ahead.
 
-    ``forecasts`` holds every typed version, ``archive`` one row for each day.
-    The rows of a fetch are brought together once; hours, days and the fetch's
-    first day are then worked out in place.
+    ``forecasts`` holds every typed version.  The rows of a fetch are brought together
+    once; hours, days and the fetch's first day are then worked out in place.
     """
     run = ["location_id", "ingested_at"]
     first_day = F.min("date_day").over(Window.partitionBy(*run))
-    daily = (
+    return (
         forecasts.select(*run, "forecast_time", plausible("temperature_2m").alias("temperature"), "precipitation")
         .repartition(*run)
         .groupBy(*run, "forecast_time")
@@ -152,13 +151,25 @@ def forecast_accuracy(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
         )
         .withColumn("lead_days", F.date_diff("date_day", first_day))
     )
-    actual = archive.select(
+
+
+def actual_days(archive: DataFrame) -> DataFrame:
+    """What was measured on each archived day."""
+    return archive.select(
         "location_id",
         "date_day",
         plausible("temperature_2m_max").alias("actual_max"),
         plausible("temperature_2m_min").alias("actual_min"),
         F.col("precipitation_sum").alias("actual_precipitation"),
     )
+
+
+def forecast_accuracy(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
+    """Mean and mean absolute error of forecasts by location and days ahead.
+
+    ``forecasts`` holds every typed version, ``archive`` one row for each day.
+    """
+    daily, actual = run_days(forecasts), actual_days(archive)
     measures = ("max", "min", "precipitation")
     figures = []
     for measure in measures:
@@ -170,3 +181,51 @@ def forecast_accuracy(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
         ]
     compared = daily.join(actual, ["location_id", "date_day"]).groupBy("location_id", "lead_days").agg(*figures)
     return compared.where(" + ".join(f"days_{measure}" for measure in measures) + " > 0")
+
+
+#: Fewest earlier forecasts with a known outcome from which a correction is worked out.
+LEAST_PAIRS = 10
+
+
+def corrected_forecasts(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
+    """Forecast daily temperatures with the errors taken out that earlier forecasts have shown.
+
+    The line from forecast to actual temperature with the least squared errors is drawn
+    through all forecasts of the same location and days ahead whose day had passed when
+    the fetch began.  Their sums are combined for each day before anything is ordered,
+    so a series has at most two rows for each day, however often it was fetched.
+    """
+    scale, series = ("max", "min"), ["location_id", "lead_days"]
+    daily = run_days(forecasts).where("max IS NOT NULL").select("location_id", "ingested_at", "date_day", "lead_days", *scale)
+    compared = daily.join(actual_days(archive), ["location_id", "date_day"])
+    terms = {}
+    for m in scale:
+        x = F.when(F.col(f"actual_{m}").isNotNull(), F.col(m))
+        y = F.col(f"actual_{m}")
+        values = {"n": F.count(x), "x": F.sum(x), "y": F.sum(F.when(x.isNotNull(), y)), "xx": F.sum(x * x), "xy": F.sum(x * y)}
+        terms |= {f"{name}_{m}": value for name, value in values.items()}
+        terms |= {f"low_{m}": F.min(x), f"high_{m}": F.max(x)}
+    # A day's outcome counts for fetches that begin later, whose day with this lead comes so much later again.
+    known = compared.groupBy(*series, F.date_add("date_day", F.col("lead_days") + 1).alias("date_day"))
+    known = known.agg(*[value.alias(name) for name, value in terms.items()])
+    asked = daily.select(*series, "date_day").distinct().withColumn("asked", F.lit(True))
+    so_far = Window.partitionBy(*series).orderBy("date_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda name: (F.min if name.startswith("low") else F.max if name.startswith("high") else F.sum)(name)
+    sums = (
+        known.unionByName(asked, allowMissingColumns=True)
+        .select(*series, "date_day", "asked", *[total(name).over(so_far).alias(name) for name in terms])
+        .where("asked")
+        .drop("asked")
+    )
+    columns = []
+    for m in scale:
+        n, x, y, xx, xy = (F.col(f"{name}_{m}") for name in ("n", "x", "y", "xx", "xy"))
+        slope = (n * xy - x * y) / (n * xx - x * x)
+        line = (y - slope * x) / n + slope * F.col(m)
+        known_line = (n >= LEAST_PAIRS) & (F.col(f"low_{m}") < F.col(f"high_{m}"))
+        columns += [
+            F.col(m).alias(f"forecast_{m}"),
+            F.coalesce(n, F.lit(0)).alias(f"pairs_{m}"),
+            F.when(known_line, line).otherwise(F.col(m)).alias(f"corrected_{m}"),
+        ]
+    return daily.join(sums, [*series, "date_day"]).select("location_id", "ingested_at", "date_day", "lead_days", *columns)

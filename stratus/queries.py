@@ -20,7 +20,7 @@ from stratus.functions import calendar
 from stratus.functions.casts import to_instant, to_local_time
 from stratus.functions.keys import surrogate_key
 from stratus.operators import history, rollup
-from stratus.plans import compaction, dimensions, gold, quality, refresh, silver
+from stratus.plans import compaction, completion, dimensions, gold, quality, refresh, silver
 from stratus.plans.refresh import partition_day
 from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import TableStore, new_run_root
@@ -545,6 +545,25 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.forecast_accuracy(typed_forecast(spark, tables_dir), _silver(spark, tables_dir, ARCHIVE))
 
 
+def corrected_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast daily temperatures corrected by what earlier forecasts got wrong."""
+    return insights.corrected_forecasts(typed_forecast(spark, tables_dir), _silver(spark, tables_dir, ARCHIVE))
+
+
+def clean_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete hourly pollutant series: spikes taken out, short gaps interpolated, long ones marked."""
+    return completion.clean_air_quality(_silver(spark, tables_dir, AIR_QUALITY))
+
+
+def filled_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pollutant averages of each weather day, missing ones taken from the nearest location."""
+    return completion.filled_air_quality(
+        daily_weather(spark, tables_dir),
+        daily_air_quality(spark, tables_dir),
+        dimensions.typed_seed(read_locations(spark, tables_dir)),
+    )
+
+
 # -- streaming ---------------------------------------------------------------
 def _stream_silver(spark: SparkSession, tables_dir: str, feed) -> DataFrame:
     store = _store(spark)
