@@ -22,8 +22,6 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: A host is rejected when more than this share of its documents is expected to fail.
 HOST_LIMIT = 0.8
-#: Most rejected hosts sent to every task, a few megabytes; more are joined by a shuffle.
-MOST_SENT_HOSTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -146,13 +144,11 @@ def judge(
 def keep_good(docs: DataFrame, scratch: Scratch, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass, columns unchanged.
 
-    Texts are measured once for the hosts' counts and again for the result,
-    which costs less than storing the corpus in between.  Unless very many hosts are
-    rejected, their names go to the documents and no text is moved.
+    Each text is measured once: rows are stored with their verdict, those that fail
+    on their own without their columns, and the hosts' records are counted from there.
     """
     whole = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), F.col(text).alias("text"))
     judged = whole.select("row", "host", fails(measures(F.col("text"))).alias("base_failed"))
-    hosts = scratch.keep(rejected_hosts(judged.select("host", "base_failed")), "rejected-hosts")
-    if hosts.count() <= MOST_SENT_HOSTS:
-        hosts = F.broadcast(hosts)
-    return judged.where(~F.col("base_failed")).join(hosts, "host", "left_anti").select("row.*")
+    stored = scratch.keep(judged.withColumn("row", F.when(~F.col("base_failed"), F.col("row"))), "judged")
+    hosts = scratch.keep(rejected_hosts(stored.select("host", "base_failed")), "rejected-hosts")
+    return stored.where(~F.col("base_failed")).join(hosts, "host", "left_anti").select("row.*")
