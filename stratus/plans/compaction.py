@@ -6,12 +6,15 @@ reports on how forecasts changed, and then only take up space and time.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.feeds import FEEDS, Feed
 from stratus.functions.casts import to_instant
 from stratus.operators.dedup import version_order
+from stratus.plans.steps import side_by_side
 from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import TableStore
 
@@ -40,8 +43,8 @@ def compact_bronze(store: TableStore, keep_from: str, feeds: tuple[Feed, ...] =
     nothing.  Each table switches to its compacted rows in one step.  Returns a row
     of counts for each table.
     """
-    report = []
-    for feed in feeds:
+
+    def compact(feed: Feed) -> tuple:
         scratch = Scratch(store.spark, "compaction")
         rows = scratch.keep(with_use(store.read(feed.bronze), feed, keep_from), "rows")
         before, distinct, after = rows.agg(F.sum("copies"), F.count("*"), F.count_if("stays")).first()
@@ -49,5 +52,7 @@ def compact_bronze(store: TableStore, keep_from: str, feeds: tuple[Feed, ...] =
         if after < before:
             store.rewrite(rows.where("stays").drop("copies", "stays"), feed.bronze)
         scratch.drop("rows")
-        report.append((feed.bronze, before, before - distinct, distinct - after, after))
-    return store.spark.createDataFrame(report, REPORT)
+        return feed.bronze, before, before - distinct, distinct - after, after
+
+    report = side_by_side({feed: partial(compact, feed) for feed in feeds})
+    return store.spark.createDataFrame(list(report.values()), REPORT)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from stratus.functions.keys import surrogate_key
 from stratus.operators.checks import with_failed_checks
 from stratus.operators.dedup import keep_one_version, version_order
 from stratus.plans import dimensions, gold, quality, silver
+from stratus.plans.steps import side_by_side
 from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import PARTITION_COLUMN, TableStore
 from stratus.sources.tables import BRONZE_SCHEMAS
@@ -56,13 +56,6 @@ def fact_partition():
     return F.trunc("date_day", "month")
 
 
-def side_by_side(steps: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Run independent steps at the same time, so that one's last tasks don't hold up the next."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = {name: pool.submit(step) for name, step in steps.items()}
-        return {name: step.result() for name, step in running.items()}
-
-
 def write_silver(store: TableStore, bronze: Mapping[str, DataFrame], locations: DataFrame, spark: SparkSession, as_of) -> dict[str, DataFrame]:
     """Write seed, silver feeds and both dimensions; return them read back."""
     def upserted(feed: Feed) -> DataFrame:
@@ -212,6 +205,8 @@ def refresh_touched(
     Returns the recomputed fact rows as stored.
     """
     scratch = Scratch(store.spark, "new-rows")
+    # Read twice each, and often picked from a much larger table.
+    new_rows = side_by_side({name: partial(scratch.keep, rows, name) for name, rows in new_rows.items()})
     touched = reduce(DataFrame.unionByName, [touched_pairs(new_rows[f.bronze], f) for f in FEEDS]).distinct()
     # Read again for the result.
     touched = scratch.keep(touched, "touched")
@@ -233,22 +228,24 @@ def withdraw_fetches(
     scratch = Scratch(store.spark, "withdrawn")
     instant = to_instant("ingested_at", "ingested_at")
     withdrawn = (instant >= F.lit(since).cast("timestamp")) & (instant < F.lit(until).cast("timestamp"))
-    touched, changed = [], []
-    for feed in FEEDS:
+
+    def repaired(feed: Feed) -> DataFrame | None:
+        """Repair a feed's silver; the touched location-days, or None if nothing is withdrawn."""
         bronze, key = store.read(feed.bronze), list(feed.natural_key)
         readings = scratch.keep(bronze.where(withdrawn).select(*key).distinct(), feed.name)
         if readings.isEmpty():
-            continue
-        changed.append(feed)
+            return None
         pairs = touched_pairs(readings, feed)
-        touched.append(pairs)
         days = pairs.select(partition_of(F.col("date_day"), feed).alias(PARTITION_COLUMN))
         remaining = silver.current_readings(bronze.where(~withdrawn).join(readings, key, "left_semi"), feed)
         gone = readings.select(surrogate_key(*key).alias(feed.sk_column))
         others = store.read(feed.silver, days).join(gone, feed.sk_column, "left_anti")
         store.replace_days(others.unionByName(remaining), feed.silver, partition_day(feed), days)
+        return pairs
+
+    found = side_by_side({feed: partial(repaired, feed) for feed in FEEDS})
+    touched = {feed: pairs for feed, pairs in found.items() if pairs is not None}
     if touched:
-        refresh_fact_days(store, reduce(DataFrame.unionByName, touched).distinct(), locations, as_of)
-    for feed in changed:
-        store.rewrite(store.read(feed.bronze).where(~withdrawn), feed.bronze)
+        refresh_fact_days(store, reduce(DataFrame.unionByName, touched.values()).distinct(), locations, as_of)
+    side_by_side({f: partial(store.rewrite, store.read(f.bronze).where(~withdrawn), f.bronze) for f in touched})
     return store.read("fct_daily_weather")

@@ -10,7 +10,7 @@ the cluster's shared folder (``spark.checkpoint.dir``) and return what they stor
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from stratus.feeds import AIR_QUALITY, ARCHIVE, FEEDS, FORECAST
 from stratus.functions import calendar
 from stratus.functions.casts import to_instant, to_local_time
 from stratus.functions.keys import surrogate_key
-from stratus.operators import history, rollup
+from stratus.operators import history, rollup, sketches
 from stratus.plans import compaction, completion, dimensions, gold, quality, refresh, silver
 from stratus.plans.refresh import partition_day
+from stratus.plans.steps import side_by_side
 from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import TableStore, new_run_root
 from stratus.operators import payloads
@@ -61,7 +62,8 @@ def _silver_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 def _kept(spark: SparkSession, tables: dict[str, DataFrame], checks) -> dict[str, DataFrame]:
     """The columns that a suite checks, stored once, as it looks at each table several times."""
     scratch = Scratch(spark, "checked")
-    return {name: scratch.keep(rows.select(*quality.checked_columns(checks, name)), name) for name, rows in tables.items()}
+    checked = {name: rows.select(*quality.checked_columns(checks, name)) for name, rows in tables.items()}
+    return side_by_side({name: partial(scratch.keep, rows, name) for name, rows in checked.items()})
 
 
 # -- bronze deduplication ----------------------------------------------------
@@ -308,8 +310,8 @@ WITHDRAWN = ("2026-01-10T00:00:00Z", "2026-01-17T00:00:00Z")
 
 
 def _stored_bronze(spark: SparkSession, tables_dir: str, store: TableStore) -> None:
-    for feed in FEEDS:
-        store.append_by_name(read_bronze(spark, tables_dir, feed), feed.bronze, feed.bronze_columns)
+    stored = lambda f: store.append_by_name(read_bronze(spark, tables_dir, f), f.bronze, f.bronze_columns)
+    side_by_side({feed: partial(stored, feed) for feed in FEEDS})
 
 
 def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,6 +552,14 @@ def corrected_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.corrected_forecasts(typed_forecast(spark, tables_dir), _silver(spark, tables_dir, ARCHIVE))
 
 
+def rolling_air_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate PM2.5 and PM10 median and 95th percentile of the last 30 days, from stored daily sketches."""
+    store = _store(spark)
+    daily = sketches.daily_sketches(_silver(spark, tables_dir, AIR_QUALITY), "measured_at", ("pm2_5", "pm10"))
+    stored = store.replace(daily, "air_quality_sketches", refresh.fact_partition())
+    return sketches.rolling_percentiles(stored, ("pm2_5", "pm10"), days=30, ranks={"median": 0.5, "p95": 0.95})
+
+
 def clean_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete hourly pollutant series: spikes taken out, short gaps interpolated, long ones marked."""
     return completion.clean_air_quality(_silver(spark, tables_dir, AIR_QUALITY))
