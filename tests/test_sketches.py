@@ -4,8 +4,6 @@ import datetime as dt
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
-import pytest
-
 from stratus import queries
 from stratus.operators import sketches
 
