@@ -43,13 +43,15 @@ def bad_air_spells(readings: DataFrame, limit: float) -> DataFrame:
     )
     opens = F.col("start_time") == F.col("month").cast("timestamp_ntz")
     closes = F.col("end_time") + F.lit(HOUR) == F.add_months("month", 1).cast("timestamp_ntz")
-    in_order = Window.partitionBy("location_id").orderBy("start_time")
+    # Spells at a border share a series for each location; each other one is its own.
+    inside = F.when(~(opens | closes), F.col("start_time"))
+    in_order = Window.partitionBy("location_id", "inside").orderBy("start_time")
     begins = F.coalesce(F.lag("end_time").over(in_order) + F.lit(HOUR) != F.col("start_time"), F.lit(True))
-    joined = (
-        spells.where(opens | closes)
+    return (
+        spells.withColumn("inside", inside)
         .withColumn("begins", begins.cast("int"))
         .withColumn("spell", F.sum("begins").over(in_order))
-        .groupBy("location_id", "spell")
+        .groupBy("location_id", "inside", "spell")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
@@ -57,11 +59,6 @@ def bad_air_spells(readings: DataFrame, limit: float) -> DataFrame:
             F.sum("total").alias("total"),
             F.min("peak").alias("peak"),
         )
-    )
-    return (
-        spells.where(~(opens | closes))
-        .select("location_id", "start_time", "end_time", "hours", "total", "peak")
-        .unionByName(joined.drop("spell"))
         .select(
             "location_id",
             "start_time",

@@ -25,9 +25,15 @@ QUANTILE_ACCURACY = 10_000
 
 
 def forecast_bronze_depth(raw_forecast: DataFrame) -> DataFrame:
-    """Per site: rows, distinct hours, fetches, deepest version stack, exact repeats."""
+    """Per site: rows, distinct hours, fetches, deepest version stack, exact repeats.
+
+    Rows are shuffled once, by site and hour, which serves the merging of
+    repeats and the counts for each hour.  Fetches are merged before their
+    shuffle and read two columns only.
+    """
     cols = list(FORECAST.bronze_columns)
-    whole = raw_forecast.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    by_hour = raw_forecast.repartition("location_id", "forecast_time")
+    whole = by_hour.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_hour = whole.groupBy("location_id", "forecast_time").agg(
         F.sum("copies").alias("versions"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -38,7 +44,7 @@ def forecast_bronze_depth(raw_forecast: DataFrame) -> DataFrame:
         (F.sum("versions") - F.sum("distinct_rows")).alias("repeated_rows"),
     )
     fetches = (
-        whole.groupBy("location_id", "ingested_at")
+        raw_forecast.groupBy("location_id", "ingested_at")
         .agg(F.lit(1).alias("one"))
         .groupBy("location_id")
         .agg(
