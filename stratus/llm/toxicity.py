@@ -31,6 +31,9 @@ SAMPLE = 20_000
 #: A term is used if so many sampled texts have it and its chi-squared statistic
 #: with the label is this high, which random terms hardly ever reach.
 LEAST_TEXTS, LEAST_CHI_SQUARED = 4, 18.0
+#: Most telling and most other terms whose pairs are tested, those that split the sampled texts most
+#: evenly, and the statistic a pair must reach; it is higher, as there are millions of pairs.
+PAIRED, LEAST_PAIR = 2048, 45.0
 EPOCHS, BATCH, RATE, DECAY = 60, 256, 0.3, 1e-6
 STEMS = (4, 5)
 RANGE = 1 << 28
@@ -82,8 +85,17 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The buckets whose presence depends on the label."""
+def chi_squared(n: np.ndarray, toxic: np.ndarray, seen: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """How far a term depends on the label among ``n`` texts.
+
+    ``toxic`` of them have the label, ``seen`` have the term and ``both`` have both.
+    """
+    spread = seen * (n - seen) * toxic * (n - toxic)
+    return n * (both * n - seen * toxic) ** 2 / np.maximum(spread, 1e-9)
+
+
+def common_terms(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets of several texts, how far each depends on the label, and how evenly it splits the texts."""
     nothing = np.zeros(0, np.uint32)
     buckets, seen = np.unique(np.concatenate([*texts, nothing]), return_counts=True)
     common = seen >= LEAST_TEXTS
@@ -92,22 +104,51 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     toxic = np.zeros(len(buckets))
     _, at, of = np.intersect1d(buckets, found, assume_unique=True, return_indices=True)
     toxic[at] = times[of]
-    n, positive = len(labels), labels.sum()
-    spread = seen * (n - seen) * positive * (n - positive)
-    chi_squared = n * (toxic * n - seen * positive) ** 2 / np.maximum(spread, 1e-9)
-    return buckets[chi_squared >= LEAST_CHI_SQUARED]
+    n = len(labels)
+    return buckets, chi_squared(n, labels.sum(), seen, toxic), np.minimum(seen, n - seen)
+
+
+def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, buckets: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Those of the sorted ``buckets`` that tell the labels apart only with another one, and the other one.
+
+    Such a bucket depends on the label among the texts that have the other one,
+    but not among all: two words can be harmless apart and harmful together.
+    ``alone`` marks the buckets that need no other.
+    """
+    size = len(buckets)
+    seen, toxic = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32)
+    for start in range(0, len(texts), BATCH):
+        has = np.zeros((len(texts[start : start + BATCH]), size), np.float32)
+        for row, text in zip(has, texts[start : start + BATCH]):
+            row[np.intersect1d(buckets, text, assume_unique=True, return_indices=True)[1]] = 1
+        seen += has.T @ has
+        has = has[labels[start : start + BATCH] > 0]
+        toxic += has.T @ has
+    found = np.zeros(size, bool)
+    for one in range(size):
+        n, positive = float(seen[one, one]), float(toxic[one, one])
+        together = chi_squared(n, positive, seen[one].astype(float), toxic[one].astype(float)) >= LEAST_PAIR
+        together &= ~alone
+        found |= together
+        found[one] |= together.any()
+    return buckets[found]
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
     """Fit by AdaGrad on log loss; without both labels the score is constant."""
     share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
     both = 0 < labels.sum() < len(labels)
-    buckets = np.zeros(0, np.uint32)
+    ranges = [(np.zeros(0, np.uint32), np.zeros(0), np.zeros(0))]
     # One range of buckets at a time: most terms of a sample are rare and soon dropped.
     for low in range(0, 1 << 32 if both else 0, RANGE):
         inside = [t[np.searchsorted(t, np.uint32(low)) :] for t in texts]
         inside = [t[: np.searchsorted(t, np.uint32(low + RANGE - 1), side="right")] for t in inside]
-        buckets = np.append(buckets, telling_terms(inside, labels))
+        ranges.append(common_terms(inside, labels))
+    common, depends, even = map(np.concatenate, zip(*ranges))
+    telling = depends >= LEAST_CHI_SQUARED
+    tested = [common[kind][np.argsort(-even[kind], kind="stable")[:PAIRED]] for kind in (telling, ~telling)]
+    tested = np.union1d(*tested)
+    buckets = np.union1d(common[telling], telling_pairs(texts, labels, tested, np.isin(tested, common[telling])))
     texts = [np.intersect1d(t, buckets, assume_unique=True) for t in texts]
     rng, size = np.random.default_rng(seed), len(buckets)
     model = Model(buckets, float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.01, (size, FACTORS)))
@@ -141,7 +182,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Fit a model on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has the document ids and ``toxic`` (0 or 1).  Rows without an id
-    or a label are not used.
+    or a label are not used; of rows that share an id, one is.
     """
     chosen = (
         labels.where(F.col(doc_id).isNotNull() & F.col("toxic").isNotNull())
@@ -153,15 +194,19 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([terms(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["toxic", "terms"])
+            found = pa.array([terms(t.as_py()).tobytes() for t in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["id", "toxic", "terms"])
 
-    # The chosen labels are at most ``sample`` rows of two numbers.
+    kind = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
+    # The chosen labels are at most ``sample`` rows of two numbers.
     rows = (
         texts.join(F.broadcast(chosen), "id")
-        .select("toxic", "text")
-        .mapInArrow(hashed, "toxic double, terms binary")
+        .select("id", "toxic", "text")
+        .mapInArrow(hashed, f"id {kind}, toxic double, terms binary")
+        .groupBy("id")
+        .agg(F.min(F.struct("toxic", "terms")).alias("row"))
+        .select("row.*")
         .collect()
     )
     rows.sort()

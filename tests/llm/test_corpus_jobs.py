@@ -145,16 +145,51 @@ def test_quality_counts_and_hosts(spark):
     assert quality.judge(docs.limit(0), Scratch(spark, "t")).count() == quality.keep_good(docs.limit(0), Scratch(spark, "t")).count() == 0
 
 
-def test_factors_learn_what_single_terms_cannot():
-    # Made-up task: two words are harmful together and harmless apart.
+@pytest.mark.parametrize(
+    "harmful",
+    [lambda a, b: a and b, lambda a, b: a == b, lambda a, b: a != b],
+    ids=["together", "both or neither", "one of them"],
+)
+def test_factors_learn_what_single_terms_cannot(harmful):
+    # Made-up task: two invented words decide only together whether a text is harmful.
     rng = random.Random(2)
-    texts = [f"{rng.choice(['grum', 'plain'])} {rng.choice(['zorp', 'other'])} w{rng.randrange(50)}" for _ in range(3000)]
-    labels = np.array([float("grum" in t and "zorp" in t) for t in texts])
+    chosen = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(3000)]
+    texts = [f"{'grum' if a else 'plain'} {'zorp' if b else 'other'} {rng.choice('cdefgh') * 3}" for a, b in chosen]
+    labels = np.array([float(harmful(a, b)) for a, b in chosen])
     model = toxicity.fit([toxicity.terms(t) for t in texts[:2000]], labels[:2000])
     scores = model.score([toxicity.terms(t) for t in texts[2000:]])
     assert ((scores >= 0.5) == labels[2000:]).mean() > 0.99
 
 
+def test_a_neutral_term_counts_beside_a_telling_one():
+    # Made-up task: "grum" is harmful with "zorp"; without "grum", "zorp" marks slightly fewer harmful texts.
+    rng = random.Random(5)
+    chosen = [(rng.random() < 0.3, rng.random() < 0.5, rng.random()) for _ in range(6000)]
+    labels = np.array([float(b if a else chance < (0.0 if b else 0.43)) for a, b, chance in chosen])
+    texts = [toxicity.terms(f"{'grum ' * a}{'zorp ' * b}{rng.choice('cdefgh') * 3}") for a, b, _ in chosen]
+    model = toxicity.fit(texts[:4000], labels[:4000])
+    among = np.array([a for a, *_ in chosen[4000:]])
+    assert ((model.score(texts[4000:]) >= 0.5) == labels[4000:])[among].mean() > 0.99
+
+
+def test_scores_are_those_of_the_formula():
+    rng = np.random.default_rng(4)
+    texts = [toxicity.terms(t) for t in ("one two three", "two unknown", "", "three one")]
+    buckets = np.unique(np.concatenate(texts[::3]))
+    model = toxicity.Model(buckets, -0.3, rng.normal(size=len(buckets)), rng.normal(size=(len(buckets), toxicity.FACTORS)))
+    for text, score in zip(texts, model.score(texts)):
+        at = [i for i, bucket in enumerate(buckets) if bucket in text]
+        pairs = sum(model.factors[i] @ model.factors[j] for i, j in itertools.combinations(at, 2))
+        assert score == pytest.approx(1 / (1 + np.exp(0.3 - model.weights[at].sum() - pairs)))
+
+
+def test_one_row_of_a_repeated_id_is_learned(spark, monkeypatch):
+    rows = [(1, "grum zorp")] * 50 + [(2, "plain"), (2, None), (3, "other")]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (3, None)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (len(texts), labels.tolist()))
+    assert toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), labels) == (2, [0.0, 1.0])
+
+
 def test_toxicity_of_odd_rows(spark, docs):
     labels = spark.createDataFrame([(0, 1), (None, 1), (1000, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
