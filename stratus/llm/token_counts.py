@@ -8,15 +8,19 @@ encodes only distinct texts that the cache lacks, and appends their counts.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import tiktoken
+import tokenizers
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm import encoding
 from stratus.llm.encoding import encoder
 
 SCHEMA = "content binary, n_tokens long, tokenizer string"
@@ -47,13 +51,18 @@ class CountCache:
 
 
 def tokenizer_version(path: str) -> tuple[str, bool]:
-    """A digest of the tokenizer file, and whether it reads any white space as one space."""
+    """A digest of all that decides the counts, and whether any white space is read as one space.
+
+    Besides the tokenizer file these are the libraries' versions and the code
+    that calls them, so that counts of a mended encoder never mix with older ones.
+    """
     with open(path, "rb") as file:
         content = file.read()
     normalizer = json.loads(content).get("normalizer") or {}
     steps = normalizer.get("normalizers", [normalizer])
     one_space = any(s.get("pattern") == {"Regex": "\\s+"} and s.get("content") == " " for s in steps)
-    return hashlib.sha256(content).hexdigest(), one_space
+    parts = content, tokenizers.__version__.encode(), tiktoken.__version__.encode(), inspect.getsource(encoding).encode()
+    return hashlib.sha256(b"".join(hashlib.sha256(part).digest() for part in parts)).hexdigest(), one_space
 
 
 def content_digest(text: Column, one_space: bool) -> Column:

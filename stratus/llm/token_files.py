@@ -14,6 +14,7 @@ or repeated tasks are never read.
 from __future__ import annotations
 
 import io
+import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -115,6 +116,19 @@ def read_file(file) -> Iterator[tuple[int | None, bytes]]:
         yield (doc_id if valid else None), b"".join(parts)
 
 
+def open_storage(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it.
+
+    Spark's names for object stores are accepted beside those of pyarrow, which
+    takes its credentials from the environment.
+    """
+    known = re.sub("^s3[an]://", "s3://", re.sub("^dbfs:/+", "/dbfs/", address))
+    try:
+        return fs.FileSystem.from_uri(known)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"token files cannot be kept at {address!r}: {error}") from error
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -129,9 +143,11 @@ def write_token_files(
     Texts are dealt out by ranges of document ids, so that each task writes one
     file and files follow each other; rows that share an id are told apart by
     their text's hash.  NULL ids come first, a NULL text is empty, repeated rows
-    are all written, and an empty table gives an empty index.
+    are all written, and an empty table gives an empty index.  An address that
+    pyarrow cannot write to raises ValueError before any text is encoded.
     """
     root = folder.rstrip("/")
+    open_storage(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((i, t) for batch in batches for i, t in zip(batch.column(0).to_pylist(), batch.column(1)))
@@ -140,7 +156,7 @@ def write_token_files(
             return
         end, shard = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex}.planes"
-        store, path = fs.FileSystem.from_uri(f"{root}/{name}")
+        store, path = open_storage(f"{root}/{name}")
         store.create_dir(path.rpartition("/")[0])
 
         def documents() -> Iterator[tuple[int | None, bytes]]:
@@ -179,7 +195,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         types = [pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
             for file, start in zip(*(column.to_pylist() for column in batch.columns)):
-                store, path = fs.FileSystem.from_uri(f"{root}/{file}")
+                store, path = open_storage(f"{root}/{file}")
                 with store.open_input_file(path) as opened:
                     rows, size = [], 0
                     for doc_id, ids in read_file(opened):

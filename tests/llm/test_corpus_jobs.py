@@ -64,6 +64,13 @@ def test_later_runs_reuse_token_counts(spark, tmp_path):
     assert spark.read.parquet(f"{shared_root(spark)}/token-counts/cache").count() == stored
 
 
+def test_counts_of_another_encoder_are_not_reused(tokenizer, monkeypatch):
+    version, one_space = token_counts.tokenizer_version(tokenizer)
+    assert token_counts.tokenizer_version(tokenizer) == (version, one_space)
+    monkeypatch.setattr(token_counts.tokenizers, "__version__", "0.0")
+    assert token_counts.tokenizer_version(tokenizer)[0] != version
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     rng = np.random.default_rng(1)
@@ -88,6 +95,17 @@ def test_token_files_read_back_in_order(spark, docs, tokenizer):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_addresses_of_token_files(docs, monkeypatch):
+    asked = []
+    monkeypatch.setattr(token_files.fs, "FileSystem", type("Recorded", (), {"from_uri": staticmethod(asked.append)}))
+    for address in ("s3a://bucket/ids", "s3n://bucket/ids", "dbfs:/ids", "/tmp/s3a://ids", "hdfs://host/ids"):
+        token_files.open_storage(address)
+    assert asked == ["s3://bucket/ids", "s3://bucket/ids", "/dbfs/ids", "/tmp/s3a://ids", "hdfs://host/ids"]
+    monkeypatch.undo()
+    with pytest.raises(ValueError, match="cannot be kept at 'ftp://host/ids'"):
+        token_files.write_token_files(docs, "ftp://host/ids", "no tokenizer is read", 1)
+
+
 @pytest.mark.parametrize("lengths", [[5, 5, 5, 3, 2, 10, 1], [6] * 7, [4, 6] * 5, [3, 3, 4, 4, 3, 3], []])
 def test_plan_is_as_short_as_any(lengths):
     def fewest(left, rooms):
