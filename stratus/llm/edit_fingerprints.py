@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ SLOTS = 128
 KINDS, PERIOD = 64, 4096
 #: Characters of each text walked at a time, and texts walked at a time.
 BLOCK, TEXTS = 512, 4096
+#: Most bytes of several texts held at a time; a longer text is held by itself.
+HELD = 1 << 22
 #: From so many texts on, one array operation moves all of them by a character.
 SIDE_BY_SIDE = 24
 #: Bands of slots for finding pairs, and the slots sampled for each.
@@ -159,6 +162,20 @@ def _walk(texts: list[str]) -> tuple[Walks, list[str]]:
     return shared, shared.on([t[len(t) - len(t) // 2 :] for t in texts]).fingerprints()
 
 
+def held_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, whose second column has texts, in parts of up to ``HELD`` bytes or one row."""
+    for batch in batches:
+        start, held = 0, 0
+        for row, size in enumerate(pc.binary_length(batch.column(1)).to_pylist()):
+            size = size or 0
+            if row > start and held + size > HELD:
+                yield batch[start:row]
+                start, held = row, 0
+            held += size
+        if start < batch.num_rows:
+            yield batch[start:]
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema.names)
 
@@ -172,9 +189,7 @@ _ROW = pa.schema(
 
 def _walk_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task, first, held = TaskContext.get().partitionId(), None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in held_together(batches):
         ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
         shared, prints = _walk(texts)
         if held is None:
@@ -190,11 +205,10 @@ def _walk_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            ids, texts, following = (column.to_pylist() for column in batch.columns)
-            rows = _compare(ids, texts, *_walk(texts), following, fingerprints(following))
-            yield _batch(rows, pa.schema(list(_ROW)[:7]))
+    for batch in held_together(batches):
+        ids, texts, following = (column.to_pylist() for column in batch.columns)
+        rows = _compare(ids, texts, *_walk(texts), following, fingerprints(following))
+        yield _batch(rows, pa.schema(list(_ROW)[:7]))
 
 
 def compare_with_edited(docs: DataFrame, scratch: Scratch, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -267,7 +281,7 @@ def similar_documents(
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in held_together(batches):
             found = pa.array(fingerprints(batch.column(1).to_pylist()), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "fingerprint"])
 

@@ -1,5 +1,6 @@
 """The corpus operators on small made-up rows, odd ones included."""
 
+import hashlib
 import io
 import itertools
 import os
@@ -8,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -288,10 +290,24 @@ def test_edited_texts_take_from_the_next_document(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = {r.doc_id: r for r in edit_fingerprints.compare_with_edited(docs, Scratch(spark, "t")).collect()}
     want = {None: "123xy", 1: "x", 3: "", 5: "abcqqq", 9: "q" * 25 + "12345"}
+    assert {i: r.edited_sha256 for i, r in got.items()} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in want.items()}
+    assert {i: r.n_chars for i, r in got.items()} == {i: len(t or "") for i, t in rows}
+    prints, following = {i: r.fingerprint for i, r in got.items()}, {None: 1, 1: 3, 3: 5, 5: 9, 9: None}
+    for i, r in got.items():
+        assert r.near_edited == edit_fingerprints.likeness(r.fingerprint, r.edited_fingerprint)
+        assert r.near_next == edit_fingerprints.likeness(r.fingerprint, prints[following[i]])
     assert {i: r.edited_fingerprint for i, r in got.items()} == {i: edit_fingerprints.fingerprints([t])[0] for i, t in want.items()}
     assert edit_fingerprints.compare_with_edited(docs.limit(0), Scratch(spark, "t")).count() == 0
 
 
+def test_texts_are_held_up_to_a_size(monkeypatch):
+    monkeypatch.setattr(edit_fingerprints, "HELD", 10)
+    texts = ["abcd", None, "é" * 3, "x", "y" * 30, "", "z" * 11, "a"]
+    batches = [pa.record_batch([list(range(8)), texts], ["doc_id", "text"]), pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.string())], ["doc_id", "text"])]
+    parts = [part.column(1).to_pylist() for part in edit_fingerprints.held_together(iter(batches))]
+    assert parts == [["abcd", None, "é" * 3], ["x"], ["y" * 30], [""], ["z" * 11], ["a"]]
+
+
 def test_compared_documents_have_their_group(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(20)]
