@@ -32,8 +32,10 @@ SAMPLE = 20_000
 #: with the label is this high, which random terms hardly ever reach.
 LEAST_TEXTS, LEAST_CHI_SQUARED = 4, 18.0
 #: Most telling and most other terms whose pairs are tested, those that split the sampled texts most
-#: evenly, and the statistic a pair must reach; it is higher, as there are millions of pairs.
-PAIRED, LEAST_PAIR = 2048, 45.0
+#: evenly, and the statistic a pair must reach; it is higher, as there are many pairs and copies of a text recur.
+PAIRED, LEAST_PAIR = 512, 200.0
+#: Texts whose pairs are counted at a time.
+COUNTED = 4096
 EPOCHS, BATCH, RATE, DECAY = 60, 256, 0.3, 1e-6
 STEMS = (4, 5)
 RANGE = 1 << 28
@@ -116,13 +118,18 @@ def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, buckets: np.ndarr
     ``alone`` marks the buckets that need no other.
     """
     size = len(buckets)
+    if not size:
+        return buckets
     seen, toxic = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32)
-    for start in range(0, len(texts), BATCH):
-        has = np.zeros((len(texts[start : start + BATCH]), size), np.float32)
-        for row, text in zip(has, texts[start : start + BATCH]):
-            row[np.intersect1d(buckets, text, assume_unique=True, return_indices=True)[1]] = 1
+    for start in range(0, len(texts), COUNTED):
+        some = texts[start : start + COUNTED]
+        rows, flat = np.repeat(np.arange(len(some)), [len(t) for t in some]), np.concatenate(some)
+        at = np.minimum(np.searchsorted(buckets, flat), size - 1)
+        used = buckets[at] == flat
+        has = np.zeros((len(some), size), np.float32)
+        has[rows[used], at[used]] = 1
         seen += has.T @ has
-        has = has[labels[start : start + BATCH] > 0]
+        has = has[labels[start : start + COUNTED] > 0]
         toxic += has.T @ has
     found = np.zeros(size, bool)
     for one in range(size):
