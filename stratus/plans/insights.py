@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import shuffled
+
 #: Temperatures outside these bounds (degrees Celsius) are glitches and count as missing.
 PLAUSIBLE_TEMPERATURES = (-70, 60)
 #: Days before and after the same day of earlier years that make up its normal.
@@ -98,7 +100,7 @@ def climate_departures(forecast: DataFrame, archive: DataFrame) -> DataFrame:
         .select("location_id", "calendar_day", F.year("near").alias("normal_year"), "normal")
     )
     matched = days.withColumn("this_year", F.year("date_day")).alias("d").join(
-        normals.alias("n"),
+        shuffled(normals).alias("n"),
         (F.col("d.location_id") == F.col("n.location_id"))
         & (F.col("d.calendar_day") == F.col("n.calendar_day"))
         & (F.col("n.normal_year") < F.col("d.this_year")),
