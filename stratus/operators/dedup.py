@@ -4,10 +4,12 @@ Bronze keeps every fetch of a reading; silver keeps one.  Forecast and air
 quality keep the newest fetch, the archive keeps the earliest.  The choice is
 expressed as a grouped ``max`` over a struct whose first field orders the
 versions and whose remaining fields break ties, so the survivor never depends
-on row order or partitioning.  Grouping (instead of a ranking window) lets
-Spark combine versions on the map side before the shuffle, which matters
-because bronze is mostly superseded versions, and yields the per-key version
-count in the same pass.
+on row order or partitioning.  Grouping (instead of a ranking window) yields
+the per-key version count in the same pass.
+
+Rows are shuffled before they are sorted, so that the memory of a task follows
+the size of a shuffle partition.  A file of repetitive readings can hold many
+more rows than a task should sort.
 """
 
 from __future__ import annotations
@@ -18,8 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.feeds import EARLIEST, NEWEST
+from stratus.operators.joins import spread
 
 _WINNER = "__winner"
+NEAR = "__near"
+
+
+def bring_together(df: DataFrame, near: Sequence[Column | str]) -> DataFrame:
+    """Shuffle ``df`` so that rows equal in ``near`` are in one task, with their hash as ``__near``.
+
+    Grouping by ``__near`` and by columns that fix ``near`` then needs no other shuffle.
+    Rows that were also written one after the other take much less space on the way.
+    """
+    return spread(df.withColumn(NEAR, F.xxhash64(*near)), NEAR)
 
 
 def version_order(instant: Column, keep: str) -> Column:
@@ -39,6 +52,7 @@ def keep_one_version(
     tie_break: Sequence[str] = (),
     carry: Sequence[str] | None = None,
     versions: str | None = None,
+    near: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order``.
 
@@ -46,18 +60,16 @@ def keep_one_version(
     compared in the given order with NULL lowest.  ``carry`` lists the
     columns kept from the winning row (default: every non-key column).  When
     ``versions`` names a column, it receives the number of rows of the key.
+    ``near`` lists expressions of the keys for ``bring_together`` (default: the keys).
     """
     keys = list(keys)
     carry = [c for c in (carry if carry is not None else df.columns) if c not in keys]
-    ranked = F.struct(
-        order.alias("__order"),
-        *[F.col(c).alias(f"__tie{i}") for i, c in enumerate(tie_break)],
-        *[F.col(c).alias(c) for c in carry],
-    )
+    # A column that breaks ties and is carried too is held once.
+    ranked = F.struct(order.alias("__order"), *dict.fromkeys([*tie_break, *carry]))
     aggs = [F.max(ranked).alias(_WINNER)]
     if versions:
         aggs.append(F.count(F.lit(1)).alias(versions))
-    out = df.groupBy(*keys).agg(*aggs)
+    out = bring_together(df, near or keys).groupBy(NEAR, *keys).agg(*aggs)
     return out.select(
         *keys,
         *[F.col(f"{_WINNER}.{c}").alias(c) for c in carry],

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.feeds import Feed
+from stratus.feeds import ARCHIVE, Feed
 from stratus.functions.casts import measure_cast, to_instant, to_local_date, to_local_time
 from stratus.functions.keys import surrogate_key
 from stratus.operators.dedup import keep_one_version, version_order
 
 
+def near_readings(feed: Feed) -> list:
+    """What readings have in common that one fetch writes together: location and day, or month in the archive."""
+    return ["location_id", F.left(feed.time_column, F.lit(7 if feed is ARCHIVE else 10))]
+
+
 def typed_time(feed: Feed, text_col: str):
     if feed.typed_time_column == "date_day":
         return to_local_date(text_col, feed.time_column)
@@ -48,6 +53,7 @@ def latest_bronze_text(bronze: DataFrame, feed: Feed, versions: str = "versions"
         tie_break=[*feed.variables, "ingested_at"],
         carry=[c for c in feed.bronze_columns if c not in feed.natural_key],
         versions=versions,
+        near=near_readings(feed),
     )
     return kept.select(*feed.bronze_columns, versions)
 
@@ -74,6 +80,7 @@ def current_readings(bronze: DataFrame, feed: Feed) -> DataFrame:
         order=version_order(F.col("ingested_at"), feed.keep),
         tie_break=measures,
         carry=[*measures, "ingested_at"],
+        near=near_readings(feed),
     )
     exprs = {
         "location_id": F.col("location_id"),

@@ -9,3 +9,8 @@ def plan_of(df) -> str:
 
 def test_normals_are_not_broadcast(spark, small_dir):
     assert "Broadcast" not in plan_of(queries.climate_departures(spark, small_dir))
+
+
+def test_versions_are_shuffled_before_they_are_sorted(spark, small_dir):
+    plan = plan_of(queries.dedup_latest(spark, small_dir))
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange") :]
