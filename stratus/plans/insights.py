@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.operators.joins import shuffled
+from stratus.operators.joins import shuffled, spread
 
 #: Temperatures outside these bounds (degrees Celsius) are glitches and count as missing.
 PLAUSIBLE_TEMPERATURES = (-70, 60)
@@ -137,9 +137,9 @@ def run_days(forecasts: DataFrame) -> DataFrame:
     """
     run = ["location_id", "ingested_at"]
     first_day = F.min("date_day").over(Window.partitionBy(*run))
+    rows = forecasts.select(*run, "forecast_time", plausible("temperature_2m").alias("temperature"), "precipitation")
     return (
-        forecasts.select(*run, "forecast_time", plausible("temperature_2m").alias("temperature"), "precipitation")
-        .repartition(*run)
+        spread(rows, *run)
         .groupBy(*run, "forecast_time")
         .agg(F.max("temperature").alias("temperature"), F.max("precipitation").alias("precipitation"))
         .groupBy(*run, F.to_date("forecast_time").alias("date_day"))

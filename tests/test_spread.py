@@ -1,6 +1,7 @@
 """Large tables are spread over tasks and never sent whole to one place."""
 
 from stratus import queries
+from stratus.plans import insights
 
 
 def plan_of(df) -> str:
@@ -14,3 +15,7 @@ def test_normals_are_not_broadcast(spark, small_dir):
 def test_versions_are_shuffled_before_they_are_sorted(spark, small_dir):
     plan = plan_of(queries.dedup_latest(spark, small_dir))
     assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange") :]
+
+
+def test_fetches_use_all_partitions(spark, small_dir):
+    assert "REPARTITION_BY_NUM" in plan_of(insights.run_days(queries.typed_forecast(spark, small_dir)))
