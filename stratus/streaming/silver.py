@@ -33,13 +33,15 @@ from stratus.sources.tables import BRONZE_SCHEMAS
 def file_stream(
     spark: SparkSession, schema, folder: str, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``glob``)."""
+    """Parquet files arriving in ``folder``.
+
+    With ``glob``, only files whose names match it, and the files in folders whose names do.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern, a plain name stands for a file as well as for a folder of files.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob}}}" if glob else folder)
 
 
 def bronze_stream(
