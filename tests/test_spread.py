@@ -1,7 +1,12 @@
 """Large tables are spread over tasks and never sent whole to one place."""
 
+import re
+
 from stratus import queries
 from stratus.plans import insights
+from stratus.plans.refresh import withdraw_fetches
+from stratus.sinks.store import TableStore
+from stratus.sources.tables import read_locations
 
 
 def plan_of(df) -> str:
@@ -12,6 +17,22 @@ def test_normals_are_not_broadcast(spark, small_dir):
     assert "Broadcast" not in plan_of(queries.climate_departures(spark, small_dir))
 
 
+def test_withdrawn_readings_are_not_broadcast(spark, small_dir, monkeypatch):
+    plans, replace_days = [], TableStore.replace_days
+
+    def recorded(self, df, name, *args):
+        plans.append(plan_of(df))
+        return replace_days(self, df, name, *args)
+
+    locations = read_locations(spark, small_dir)
+    store = queries._warehouse(spark, queries._bronze(spark, small_dir), locations)
+    queries._stored_bronze(spark, small_dir, store)
+    monkeypatch.setattr(TableStore, "replace_days", recorded)
+    withdraw_fetches(store, *queries.WITHDRAWN, locations, queries.CALENDAR_AS_OF)
+    assert len(plans) > 1
+    assert not [plan for plan in plans if re.search("BroadcastHashJoin .*LeftAnti", plan)]
+
+
 def test_versions_are_shuffled_before_they_are_sorted(spark, small_dir):
     plan = plan_of(queries.dedup_latest(spark, small_dir))
     assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange") :]
