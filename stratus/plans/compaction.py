@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stratus.feeds import FEEDS, Feed
 from stratus.functions.casts import to_instant
-from stratus.operators.dedup import version_order
+from stratus.operators.dedup import NEAR, bring_together, version_order
+from stratus.plans.silver import near_readings
 from stratus.plans.steps import side_by_side
 from stratus.sinks.scratch import Scratch
 from stratus.sinks.store import TableStore
@@ -25,15 +26,16 @@ def with_use(bronze: DataFrame, feed: Feed, keep_from: str) -> DataFrame:
     """The distinct rows with ``copies``, how often each occurs, and ``stays``.
 
     A row stays if it was ingested at or after ``keep_from``, or if it has the instant
-    of the version that silver keeps; all rows tied there stay.  One shuffle by
-    reading serves both the removal of repeats and the comparison of versions.
+    of the version that silver keeps; all rows tied there stay.  One shuffle
+    serves both the removal of repeats and the comparison of versions.
     """
     instant = to_instant("ingested_at", "ingested_at")
     rank = version_order(instant, feed.keep)
-    of_reading = Window.partitionBy(*feed.natural_key)
+    of_reading = Window.partitionBy(NEAR, *feed.natural_key)
     recent = instant >= F.lit(keep_from).cast("timestamp")
-    distinct = bronze.repartition(*feed.natural_key).groupBy(*bronze.columns).agg(F.count("*").alias("copies"))
-    return distinct.withColumn("stays", recent | (rank == F.max(rank).over(of_reading)))
+    together = bring_together(bronze, near_readings(feed))
+    distinct = together.groupBy(NEAR, *bronze.columns).agg(F.count("*").alias("copies"))
+    return distinct.withColumn("stays", recent | (rank == F.max(rank).over(of_reading))).drop(NEAR)
 
 
 def compact_bronze(store: TableStore, keep_from: str, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:

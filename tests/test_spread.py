@@ -2,11 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from stratus import queries
+from stratus.feeds import FORECAST
 from stratus.plans import insights
+from stratus.plans.compaction import with_use
 from stratus.plans.refresh import withdraw_fetches
 from stratus.sinks.store import TableStore
-from stratus.sources.tables import read_locations
+from stratus.sources.tables import read_bronze, read_locations
 
 
 def plan_of(df) -> str:
@@ -38,5 +42,12 @@ def test_versions_are_shuffled_before_they_are_sorted(spark, small_dir):
     assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange") :]
 
 
+def test_compaction_keeps_a_day_of_a_location_in_one_task(spark, small_dir):
+    rows = with_use(read_bronze(spark, small_dir, FORECAST), FORECAST, queries.KEEP_FROM)
+    day = ["location_id", F.left("forecast_time", F.lit(10)).alias("day")]
+    tasks = rows.select(*day, F.spark_partition_id().alias("task")).groupBy("location_id", "day").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] == 1
+
+
 def test_fetches_use_all_partitions(spark, small_dir):
     assert "REPARTITION_BY_NUM" in plan_of(insights.run_days(queries.typed_forecast(spark, small_dir)))
