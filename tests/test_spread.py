@@ -1,12 +1,13 @@
 """Large tables are spread over tasks and never sent whole to one place."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
 from stratus import queries
 from stratus.feeds import FORECAST
-from stratus.plans import insights
+from stratus.plans import ingest, insights
 from stratus.plans.compaction import with_use
 from stratus.plans.refresh import withdraw_fetches
 from stratus.sinks.store import TableStore
@@ -49,5 +50,11 @@ def test_compaction_keeps_a_day_of_a_location_in_one_task(spark, small_dir):
     assert tasks.agg(F.max("n")).first()[0] == 1
 
 
+def test_missing_days_use_all_partitions(spark, small_dir):
+    archived = read_bronze(spark, small_dir, FORECAST).select("location_id", F.col("forecast_time").alias("date"))
+    gaps = ingest.missing_days(read_locations(spark, small_dir), archived, dt.date(2020, 1, 1), dt.date(2020, 2, 1))
+    assert "REPARTITION_BY_NUM" in plan_of(gaps)
+
+
 def test_fetches_use_all_partitions(spark, small_dir):
     assert "REPARTITION_BY_NUM" in plan_of(insights.run_days(queries.typed_forecast(spark, small_dir)))
