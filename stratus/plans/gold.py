@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stratus.functions.keys import surrogate_key
-from stratus.operators.joins import left_lookup
+from stratus.operators.joins import left_lookup, shuffled
 from stratus.operators.rollup import daily_air_quality, daily_weather
 
 DAY_KEY = ["location_id", "date_day"]
@@ -23,7 +23,7 @@ def with_air_quality(weather_days: DataFrame, air_quality_days: DataFrame) -> Da
     Both sides come out of an aggregation hashed on (location_id, date_day),
     so the join reuses that partitioning and adds no shuffle of its own.
     """
-    return weather_days.join(air_quality_days, DAY_KEY, "left").select(
+    return weather_days.join(shuffled(air_quality_days), DAY_KEY, "left").select(
         *DAY_KEY, *WEATHER_COLUMNS, *AIR_QUALITY_COLUMNS
     )
 
@@ -31,7 +31,7 @@ def with_air_quality(weather_days: DataFrame, air_quality_days: DataFrame) -> Da
 def with_archive(days: DataFrame, stg_historical: DataFrame) -> DataFrame:
     """Attach the kept archive reading of the same location and day."""
     archive = stg_historical.select(*DAY_KEY, *ARCHIVE_COLUMNS)
-    return days.join(archive, DAY_KEY, "left").select(*days.columns, *ARCHIVE_COLUMNS)
+    return days.join(shuffled(archive), DAY_KEY, "left").select(*days.columns, *ARCHIVE_COLUMNS)
 
 
 def daily_fact(

@@ -58,3 +58,11 @@ def test_missing_days_use_all_partitions(spark, small_dir):
 
 def test_fetches_use_all_partitions(spark, small_dir):
     assert "REPARTITION_BY_NUM" in plan_of(insights.run_days(queries.typed_forecast(spark, small_dir)))
+
+
+BY_DAY = r"SortMergeJoin \[location_id#\d+, date_day#\d+\]"
+
+
+def test_days_are_joined_without_a_broadcast(spark, small_dir):
+    assert len(re.findall(BY_DAY, plan_of(queries.join_historical(spark, small_dir)))) == 2
+    assert re.search(BY_DAY, plan_of(queries.check_unique(spark, small_dir)))
