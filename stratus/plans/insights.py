@@ -139,7 +139,7 @@ def run_days(forecasts: DataFrame) -> DataFrame:
     first_day = F.min("date_day").over(Window.partitionBy(*run))
     rows = forecasts.select(*run, "forecast_time", plausible("temperature_2m").alias("temperature"), "precipitation")
     return (
-        spread(rows, *run)
+        spread(rows, *run, counted=forecasts)
         .groupBy(*run, "forecast_time")
         .agg(F.max("temperature").alias("temperature"), F.max("precipitation").alias("precipitation"))
         .groupBy(*run, F.to_date("forecast_time").alias("date_day"))
@@ -178,7 +178,7 @@ def forecast_accuracy(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
             F.round(F.avg(error), 9).alias(f"bias_{measure}"),
             F.round(F.avg(F.abs(error)), 9).alias(f"mae_{measure}"),
         ]
-    compared = daily.join(actual, ["location_id", "date_day"]).groupBy("location_id", "lead_days").agg(*figures)
+    compared = daily.join(shuffled(actual), ["location_id", "date_day"]).groupBy("location_id", "lead_days").agg(*figures)
     return compared.where(" + ".join(f"days_{measure}" for measure in measures) + " > 0")
 
 
@@ -196,7 +196,7 @@ def corrected_forecasts(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
     """
     scale, series = ("max", "min"), ["location_id", "lead_days"]
     daily = run_days(forecasts).where("max IS NOT NULL").select("location_id", "ingested_at", "date_day", "lead_days", *scale)
-    compared = daily.join(actual_days(archive), ["location_id", "date_day"])
+    compared = daily.join(shuffled(actual_days(archive)), ["location_id", "date_day"])
     terms = {}
     for m in scale:
         x = F.when(F.col(f"actual_{m}").isNotNull(), F.col(m))

@@ -6,7 +6,8 @@ import re
 from pyspark.sql import functions as F
 
 from stratus import queries
-from stratus.feeds import FORECAST
+from stratus.feeds import ARCHIVE, FORECAST
+from stratus.operators import joins
 from stratus.plans import ingest, insights
 from stratus.plans.compaction import with_use
 from stratus.plans.refresh import withdraw_fetches
@@ -66,3 +67,16 @@ BY_DAY = r"SortMergeJoin \[location_id#\d+, date_day#\d+\]"
 def test_days_are_joined_without_a_broadcast(spark, small_dir):
     assert len(re.findall(BY_DAY, plan_of(queries.join_historical(spark, small_dir)))) == 2
     assert re.search(BY_DAY, plan_of(queries.check_unique(spark, small_dir)))
+
+
+def test_forecasts_meet_actual_days_without_a_broadcast(spark, small_dir):
+    typed, archive = queries.typed_forecast(spark, small_dir), queries._silver(spark, small_dir, ARCHIVE)
+    for report in (insights.forecast_accuracy, insights.corrected_forecasts):
+        assert re.search(BY_DAY, plan_of(report(typed, archive)))
+
+
+def test_fetches_of_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    typed = queries.typed_forecast(spark, small_dir)
+    plan = plan_of(insights.run_days(typed))
+    assert int(re.search(r"hashpartitioning\(location_id#\d+, ingested_at#\d+, (\d+)\)", plan)[1]) >= typed.count() / 100
