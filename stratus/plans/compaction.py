@@ -33,7 +33,7 @@ def with_use(bronze: DataFrame, feed: Feed, keep_from: str) -> DataFrame:
     rank = version_order(instant, feed.keep)
     of_reading = Window.partitionBy(NEAR, *feed.natural_key)
     recent = instant >= F.lit(keep_from).cast("timestamp")
-    together = bring_together(bronze, near_readings(feed))
+    together = bring_together(bronze, near_readings(feed), counted=bronze)
     distinct = together.groupBy(NEAR, *bronze.columns).agg(F.count("*").alias("copies"))
     return distinct.withColumn("stays", recent | (rank == F.max(rank).over(of_reading))).drop(NEAR)
 

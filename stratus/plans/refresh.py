@@ -147,6 +147,7 @@ def newest_per_key(feed: Feed) -> Callable[[DataFrame], DataFrame]:
             keys=[feed.sk_column],
             order=version_order(F.col("ingested_at"), feed.keep),
             tie_break=measures,
+            counted=rows,
         )
 
     return resolve
@@ -242,7 +243,7 @@ def withdraw_fetches(
         day = F.to_date(silver.typed_time(feed, feed.time_column))
         remaining = bronze.where(~withdrawn).withColumn(PARTITION_COLUMN, partition_of(day, feed))
         remaining = remaining.join(F.broadcast(days), PARTITION_COLUMN, "left_semi").drop(PARTITION_COLUMN)
-        remaining = silver.current_readings(remaining.join(shuffled(readings), key, "left_semi"), feed)
+        remaining = silver.current_readings(remaining.join(shuffled(readings), key, "left_semi"), feed, counted=bronze)
         gone = readings.select(surrogate_key(*key).alias(feed.sk_column))
         others = store.read(feed.silver, days).join(shuffled(gone), feed.sk_column, "left_anti")
         store.replace_days(others.unionByName(remaining), feed.silver, partition_day(feed), days)

@@ -54,17 +54,21 @@ def latest_bronze_text(bronze: DataFrame, feed: Feed, versions: str = "versions"
         carry=[c for c in feed.bronze_columns if c not in feed.natural_key],
         versions=versions,
         near=near_readings(feed),
+        counted=bronze,
     )
     return kept.select(*feed.bronze_columns, versions)
 
 
-def current_readings(bronze: DataFrame, feed: Feed) -> DataFrame:
+def current_readings(bronze: DataFrame, feed: Feed, counted: DataFrame | None = None) -> DataFrame:
     """Silver table of a feed: one typed row per reading, with its surrogate key.
 
     Every bronze row is cast, so unreadable text anywhere fails the job; the
     version choice then runs on typed values.  The surrogate key hashes the
     location id and the reading time exactly as stored in bronze, before
     any cast, so two spellings of one hour stay two keys.
+
+    ``bronze`` is counted to see how many tasks it needs.  If that takes long, ``counted``
+    is a table to count instead, with at least as many rows.
     """
     key = list(feed.natural_key)
     instant = to_instant("ingested_at", "ingested_at")
@@ -81,6 +85,7 @@ def current_readings(bronze: DataFrame, feed: Feed) -> DataFrame:
         tie_break=measures,
         carry=[*measures, "ingested_at"],
         near=near_readings(feed),
+        counted=bronze if counted is None else counted,
     )
     exprs = {
         "location_id": F.col("location_id"),

@@ -80,3 +80,12 @@ def test_fetches_of_large_tables_get_more_partitions(spark, small_dir, monkeypat
     typed = queries.typed_forecast(spark, small_dir)
     plan = plan_of(insights.run_days(typed))
     assert int(re.search(r"hashpartitioning\(location_id#\d+, ingested_at#\d+, (\d+)\)", plan)[1]) >= typed.count() / 100
+
+
+def test_versions_of_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    least = read_bronze(spark, small_dir, FORECAST).count() / 100
+    assert least > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for query in (queries.dedup_latest, queries.daily_weather):
+        sizes = re.findall(r"hashpartitioning\(__near#\d+L?, (\d+)\)", plan_of(query(spark, small_dir)))
+        assert sizes and min(map(int, sizes)) >= least
