@@ -57,13 +57,25 @@ def fact_partition():
     return F.trunc("date_day", "month")
 
 
-def write_silver(store: TableStore, bronze: Mapping[str, DataFrame], locations: DataFrame, spark: SparkSession, as_of) -> dict[str, DataFrame]:
-    """Write seed, silver feeds and both dimensions; return them read back."""
+def write_silver(
+    store: TableStore,
+    bronze: Mapping[str, DataFrame],
+    locations: DataFrame,
+    spark: SparkSession,
+    as_of,
+    counted: Mapping[str, DataFrame] = {},
+) -> dict[str, DataFrame]:
+    """Write seed, silver feeds and both dimensions; return them read back.
+
+    ``counted`` holds tables to count in place of ``bronze``, as for ``current_readings``.
+    """
+    def current(feed: Feed) -> DataFrame:
+        return silver.current_readings(bronze[feed.bronze], feed, counted.get(feed.bronze))
+
     def upserted(feed: Feed) -> DataFrame:
-        rows = silver.current_readings(bronze[feed.bronze], feed)
-        return store.upsert(rows, feed.silver, [feed.sk_column], partition_day(feed))
+        return store.upsert(current(feed), feed.silver, [feed.sk_column], partition_day(feed))
 
-    archive = silver.current_readings(bronze[ARCHIVE.bronze], ARCHIVE)
+    archive = current(ARCHIVE)
     seed = store.replace(dimensions.typed_seed(locations), "locations")
     return {"locations": seed} | side_by_side(
         {

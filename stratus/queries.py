@@ -268,17 +268,20 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store forecast silver from rows before the cutoff, then upsert the rows since."""
     store = _store(spark)
     raw = read_bronze(spark, tables_dir, FORECAST)
-    target = silver.current_readings(_split(raw, UPSERT_CUTOFF, before=True), FORECAST)
-    source = silver.current_readings(_split(raw, UPSERT_CUTOFF, before=False), FORECAST)
+    # Counting a whole table reads none of its columns.
+    target = silver.current_readings(_split(raw, UPSERT_CUTOFF, before=True), FORECAST, counted=raw)
+    source = silver.current_readings(_split(raw, UPSERT_CUTOFF, before=False), FORECAST, counted=raw)
     store.replace(target, FORECAST.silver, _day_of(FORECAST))
     stored = store.upsert(source, FORECAST.silver, [FORECAST.sk_column], _day_of(FORECAST))
     return stored.select(*FORECAST.silver_columns)
 
 
-def _warehouse(spark: SparkSession, bronze: dict[str, DataFrame], locations: DataFrame) -> TableStore:
-    """A store with silver and the fact of the given bronze rows."""
+def _warehouse(
+    spark: SparkSession, bronze: dict[str, DataFrame], locations: DataFrame, counted: dict[str, DataFrame] = {}
+) -> TableStore:
+    """A store with silver and the fact of the given bronze rows; ``counted`` is as for ``write_silver``."""
     store = _store(spark)
-    refresh.write_fact(store, refresh.write_silver(store, bronze, locations, spark, CALENDAR_AS_OF))
+    refresh.write_fact(store, refresh.write_silver(store, bronze, locations, spark, CALENDAR_AS_OF, counted))
     return store
 
 
@@ -289,7 +292,9 @@ def refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows of the days that newer rows touch are recomputed and returned.
     """
     bronze, locations = _bronze(spark, tables_dir), read_locations(spark, tables_dir)
-    store = _warehouse(spark, {name: _split(df, REFRESH_CUTOFF, before=True) for name, df in bronze.items()}, locations)
+    older = {name: _split(df, REFRESH_CUTOFF, before=True) for name, df in bronze.items()}
+    # Counting a whole table reads none of its columns.
+    store = _warehouse(spark, older, locations, counted=bronze)
     newer = {name: _split(df, REFRESH_CUTOFF, before=False) for name, df in bronze.items()}
     return refresh.refresh_touched(newer, locations, store, CALENDAR_AS_OF).select(*gold.FACT_COLUMNS)
 

@@ -3,10 +3,12 @@
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratus import queries
 from stratus.feeds import ARCHIVE, FORECAST
+from stratus.functions.casts import to_instant
 from stratus.operators import joins
 from stratus.plans import ingest, insights
 from stratus.plans.compaction import with_use
@@ -89,3 +91,22 @@ def test_versions_of_large_tables_get_more_partitions(spark, small_dir, monkeypa
     for query in (queries.dedup_latest, queries.daily_weather):
         sizes = re.findall(r"hashpartitioning\(__near#\d+L?, (\d+)\)", plan_of(query(spark, small_dir)))
         assert sizes and min(map(int, sizes)) >= least
+
+
+@pytest.mark.parametrize("query", [queries.refresh_touched_days, queries.keyed_upsert])
+def test_tables_are_counted_without_reading_their_rows(spark, small_dir, monkeypatch, query):
+    counted, frame = [], type(spark.range(1))
+    count = frame.count
+
+    def recorded(self):
+        counted.append(plan_of(self))
+        return count(self)
+
+    monkeypatch.setattr(frame, "count", recorded)
+    query(spark, small_dir)
+    assert counted and not [plan for plan in counted if "Filter (" in plan]
+
+
+def test_instants_are_parsed_once(spark, small_dir):
+    plan = plan_of(read_bronze(spark, small_dir, FORECAST).select(to_instant("ingested_at").alias("instant")))
+    assert len(re.findall(r"cast\(ingested_at#\d+ as ", plan)) == 1

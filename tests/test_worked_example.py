@@ -189,7 +189,7 @@ def test_append_matches_columns_by_name(spark, store):
     assert store.read("raw_forecast").count() == 1
 
 
-@pytest.mark.parametrize("text", [" 1.0d", "NaN", "1.0 ", "Infinity", "n/a", "1.0\n"])
+@pytest.mark.parametrize("text", [" 1.0d", "NaN", "1.0 ", "Infinity", "n/a", "1.0\n", "0x1p3", "1e", "."])
 def test_text_that_is_no_number_fails(spark, text):
     frame = spark.createDataFrame([(text,)], "x string")
     with pytest.raises(Exception, match="cannot read"):
