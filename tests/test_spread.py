@@ -110,3 +110,17 @@ def test_tables_are_counted_without_reading_their_rows(spark, small_dir, monkeyp
 def test_instants_are_parsed_once(spark, small_dir):
     plan = plan_of(read_bronze(spark, small_dir, FORECAST).select(to_instant("ingested_at").alias("instant")))
     assert len(re.findall(r"cast\(ingested_at#\d+ as ", plan)) == 1
+
+
+def test_upserts_into_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
+    plans, write = [], TableStore._write
+
+    def recorded(self, rows, *args):
+        plans.append(plan_of(rows))
+        return write(self, rows, *args)
+
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    monkeypatch.setattr(TableStore, "_write", recorded)
+    queries.keyed_upsert(spark, small_dir)
+    sizes = [int(n) for n in re.findall(r"hashpartitioning\(forecast_sk#\d+, (\d+)\)", plans[-1])]
+    assert len(sizes) == 2 and min(sizes) > int(spark.conf.get("spark.sql.shuffle.partitions"))
