clean_air_quality: move readings once on the way to their windows

Symptom: clean_air_quality shuffled 228 MB for 0.02 GB of input.
Evidence: Readings and generated hours were shuffled by location and hour to be joined, and the joined rows again by location and stretch for the windows.
Fix: Readings and the spans of hours to fill are dealt by location and stretch in one shuffle. Spans become single hours after it and give way to readings, so the join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1801 -> 1937 s, shuffle 2.40 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 105 -> 15 s, peak JVM execution memory of a task 302 -> 102 MB; at 6 GB of input CPU 9736 -> 8980 s, shuffle 14.97 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 164 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1905 -> 1833 s, shuffle 2.40 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 129 -> 14 s, peak JVM execution memory of a task 302 -> 102 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.feeds import AIR_QUALITY
+from stratus.operators.joins import spread
 from stratus.plans.gold import AIR_QUALITY_COLUMNS, DAY_KEY
 
 POLLUTANTS = AIR_QUALITY.variables
@@ -42,16 +43,23 @@ def clean_air_quality(readings: DataFrame) -> DataFrame:
     valid = [F.when(F.col(p).between(*BOUNDS), F.col(p)).alias(p) if p in BOUNDED else F.col(p) for p in POLLUTANTS]
     hourly = readings.select("location_id", (day * 24 + F.hour("measured_at")).cast("long").alias("hour"), *valid)
     stretch = lambda hour: F.floor(F.col(hour) / STRETCH)
-    hours = (
+    spans = (
         hourly.groupBy("location_id")
         .agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .select("*", F.explode(F.sequence(stretch("first"), stretch("last"))).alias("stretch"))
-        .withColumn("from", F.greatest(F.col("first"), F.col("stretch") * STRETCH - MARGIN))
-        .withColumn("to", F.least(F.col("last"), (F.col("stretch") + 1) * STRETCH - 1 + MARGIN))
-        .select("location_id", "stretch", F.explode(F.sequence("from", "to")).alias("hour"))
+        .withColumn("hour", F.greatest(F.col("first"), F.col("stretch") * STRETCH - MARGIN))
+        .withColumn("until", F.least(F.col("last"), (F.col("stretch") + 1) * STRETCH - 1 + MARGIN))
+        .drop("first", "last")
     )
-    series = hours.join(hourly, ["location_id", "hour"], "left")
+    # A reading goes to each stretch that sees it; one without a location belongs to no series.
+    seen_by = F.sequence(*[F.floor((F.col("hour") + margin) / STRETCH) for margin in (-MARGIN, MARGIN)])
+    seen = hourly.where("location_id IS NOT NULL").withColumn("stretch", F.explode(seen_by))
+    # Only readings and spans are moved.  A span becomes its hours where the readings are, and gives way to them.
+    series = spread(seen.unionByName(spans, allowMissingColumns=True), "location_id", "stretch")
+    series = series.withColumn("hour", F.explode(F.sequence("hour", F.coalesce("until", "hour"))))
     in_order = Window.partitionBy("location_id", "stretch").orderBy("hour")
+    next_hour = F.lead("hour").over(in_order.orderBy("hour", F.col("until").isNull()))
+    series = series.withColumn("next", next_hour).where("until IS NULL OR next IS NULL OR next > hour")
     near = in_order.rowsBetween(-NEAR_HOURS, NEAR_HOURS)
     before, after = in_order.rowsBetween(-LONGEST_GAP, -1), in_order.rowsBetween(1, LONGEST_GAP)
     # One pass over the sorted hours for each group of columns; no further shuffle.
@@ -74,8 +82,8 @@ def _is_spike(pollutant: str) -> Column:
     value, near = F.col(pollutant), F.col(f"near_{pollutant}")
 
     def far(middle: Column) -> Column:
-        spread = median(F.transform(near, lambda v: F.abs(v - middle)))
-        return F.round(F.abs(value - middle), 6) > F.round(SPIKE_FACTOR * spread, 6)
+        usual = median(F.transform(near, lambda v: F.abs(v - middle)))
+        return F.round(F.abs(value - middle), 6) > F.round(SPIKE_FACTOR * usual, 6)
 
     return F.coalesce(F.transform(F.array(median(near)), far)[0], F.lit(False))
 

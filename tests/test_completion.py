@@ -75,6 +75,31 @@ def test_spikes_and_gaps_at_the_border_of_a_stretch(spark):
     assert found["a", "pm10", border - 20 * HOUR][1:] == ("interpolated", True)
 
 
+def test_series_of_repeated_hours_and_without_a_location(spark):
+    at = dt.datetime(2026, 3, 1)
+    rows = [("a", at, 1.0), ("a", at + HOUR, 2.0), ("a", at + HOUR, 2.0), ("a", at + 4 * HOUR, 5.0)]
+    rows += [(None, at, 7.0), (None, at + 2 * HOUR, 7.0), ("b", None, 3.0)]
+    air = spark.createDataFrame([(*r, None, None, None) for r in rows], AIR)
+    found = completion.clean_air_quality(air).where("pollutant = 'pm10'").collect()
+    assert sorted(((r.measured_at - at) // HOUR, r.value, r.origin) for r in found if r.location_id == "a") == [
+        (0, 1.0, "measured"),
+        (1, 2.0, "measured"),
+        (1, 2.0, "measured"),
+        (2, 3.0, "interpolated"),
+        (3, 4.0, "interpolated"),
+        (4, 5.0, "measured"),
+    ]
+    others = sorted((r.location_id, (r.measured_at - at) // HOUR, r.value, r.origin) for r in found if r.location_id != "a")
+    assert others == [(None, n, None, "missing") for n in range(3)]
+
+
+def test_readings_of_a_series_are_moved_once(spark):
+    air = spark.createDataFrame([], AIR)
+    plan = completion.clean_air_quality(air)._jdf.queryExecution().executedPlan().toString()
+    # The other one moves the first and last hour of each location.
+    assert plan.count("Exchange ") == 2
+
+
 def away(a, b):
     lat, lon, lat2, lon2 = map(radians, (*a, *b))
     h = sin((lat2 - lat) / 2) ** 2 + cos(lat) * cos(lat2) * sin((lon2 - lon) / 2) ** 2
