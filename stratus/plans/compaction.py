@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stratus.feeds import FEEDS, Feed
 from stratus.functions.casts import to_instant
 from stratus.operators.dedup import NEAR, bring_together, version_order
+from stratus.operators.joins import TASK_ROWS
 from stratus.plans.silver import near_readings
 from stratus.plans.steps import side_by_side
 from stratus.sinks.scratch import Scratch
@@ -52,7 +53,9 @@ def compact_bronze(store: TableStore, keep_from: str, feeds: tuple[Feed, ...] =
         before, distinct, after = rows.agg(F.sum("copies"), F.count("*"), F.count_if("stays")).first()
         before = before or 0
         if after < before:
-            store.rewrite(rows.where("stays").drop("copies", "stays"), feed.bronze)
+            # These rows lie in even parts, and next to those of the same day, which takes less space.
+            files = -(-distinct // TASK_ROWS)
+            store.rewrite(rows.where("stays").drop("copies", "stays"), feed.bronze, files)
         scratch.drop("rows")
         return feed.bronze, before, before - distinct, distinct - after, after
 

@@ -57,6 +57,30 @@ def test_compacted_bronze_gives_the_same_silver(spark, store, odd_dir):
     assert [tuple(r)[1:] for r in again] == [(first[r.table_name].rows_after, 0, 0, first[r.table_name].rows_after) for r in again]
 
 
+def test_even_parts_are_rewritten_without_a_shuffle(spark, store):
+    rows = spark.range(0, 1000, 1, 5).selectExpr("CAST(id AS string) AS reading")
+    store.append(rows, "readings")
+    stored = store.rewrite(store.read("readings"), "readings", files=2)
+    assert 1 <= len(stored.inputFiles()) <= 2
+    assert_same_rows(rows_of_spark(stored), rows_of_spark(rows))
+
+
+def test_compaction_moves_rows_only_to_compare_them(spark, store, odd_dir, monkeypatch):
+    with_bronze(spark, store, odd_dir)
+    given, write = [], TableStore.rewrite
+    monkeypatch.setattr(TableStore, "rewrite", lambda self, df, name, *files: given.append(files) or write(self, df, name, *files))
+    compaction.compact_bronze(store, "2026-06-01T00:00:00Z")
+    assert given == [(1,)] * len(FEEDS)
+
+
+def test_compaction_of_rows_without_an_instant(spark, store):
+    row = ("2026-01-01", "5.0", "1.0", "0.7", "25.0", "a", None)
+    store.append(spark.createDataFrame([row, row], BRONZE_SCHEMAS[ARCHIVE.bronze]), ARCHIVE.bronze)
+    report = compaction.compact_bronze(store, "2026-06-01T00:00:00Z", (ARCHIVE,)).first()
+    assert tuple(report) == (ARCHIVE.bronze, 2, 1, 1, 0)
+    assert store.read(ARCHIVE.bronze).count() == 0
+
+
 def hand_worked_bronze(spark):
     """Rows at the checks' bounds and just beyond them, made up for the tests below."""
     forecasts = [("2024-01-06T00:00", t, "0.1", "5.0", "70", site, T1) for site, t in (("low", "-70"), ("high", "60"), ("null", None))]
