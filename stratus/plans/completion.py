clean_air_quality: sort hours and readings in more, smaller tasks

Symptom: Since readings are moved only once, tasks that sort a series needed more memory than before.
Evidence: With two partitions over sf0.1, they took 27 MB. Before that change the join took 18 MB and the windows 14 MB. Readings and generated hours are now sorted together.
Fix: Series are dealt over twice as many tasks as shuffle partitions are set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1801 -> 1937 s, shuffle 2.40 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 105 -> 15 s, peak JVM execution memory of a task 302 -> 102 MB; at 6 GB of input CPU 9736 -> 8980 s, shuffle 14.97 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 164 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1905 -> 1833 s, shuffle 2.40 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 129 -> 14 s, peak JVM execution memory of a task 302 -> 102 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.feeds import AIR_QUALITY
-from stratus.operators.joins import spread
 from stratus.plans.gold import AIR_QUALITY_COLUMNS, DAY_KEY
 
 POLLUTANTS = AIR_QUALITY.variables
@@ -55,7 +54,9 @@ def clean_air_quality(readings: DataFrame) -> DataFrame:
     seen_by = F.sequence(*[F.floor((F.col("hour") + margin) / STRETCH) for margin in (-MARGIN, MARGIN)])
     seen = hourly.where("location_id IS NOT NULL").withColumn("stretch", F.explode(seen_by))
     # Only readings and spans are moved.  A span becomes its hours where the readings are, and gives way to them.
-    series = spread(seen.unionByName(spans, allowMissingColumns=True), "location_id", "stretch")
+    # Until it does, an hour can have two rows, so there are twice as many tasks as are set, which keeps them small.
+    tasks = 2 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = seen.unionByName(spans, allowMissingColumns=True).repartition(tasks, "location_id", "stretch")
     series = series.withColumn("hour", F.explode(F.sequence("hour", F.coalesce("until", "hour"))))
     in_order = Window.partitionBy("location_id", "stretch").orderBy("hour")
     next_hour = F.lead("hour").over(in_order.orderBy("hour", F.col("until").isNull()))
@@ -82,8 +83,8 @@ def _is_spike(pollutant: str) -> Column:
     value, near = F.col(pollutant), F.col(f"near_{pollutant}")
 
     def far(middle: Column) -> Column:
-        usual = median(F.transform(near, lambda v: F.abs(v - middle)))
-        return F.round(F.abs(value - middle), 6) > F.round(SPIKE_FACTOR * usual, 6)
+        spread = median(F.transform(near, lambda v: F.abs(v - middle)))
+        return F.round(F.abs(value - middle), 6) > F.round(SPIKE_FACTOR * spread, 6)
 
     return F.coalesce(F.transform(F.array(median(near)), far)[0], F.lit(False))
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 from math import asin, cos, radians, sin, sqrt
 from statistics import fmean, median
@@ -98,6 +99,9 @@ def test_readings_of_a_series_are_moved_once(spark):
     plan = completion.clean_air_quality(air)._jdf.queryExecution().executedPlan().toString()
     # The other one moves the first and last hour of each location.
     assert plan.count("Exchange ") == 2
+    # Readings and generated hours are sorted together, in twice as many tasks.
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.search(rf"hashpartitioning\(location_id#\d+, stretch#\d+L, {tasks}\)", plan)
 
 
 def away(a, b):
